@@ -198,3 +198,28 @@ def csv_folder_inds_qualified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_fk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_fk_candidates(read_sources(spark, data_dir))
+
+
+#: Bits of the per-column Bloom filters used by the approximate screen.
+SCREEN_FILTER_BITS = 1 << 20
+
+
+def folder_approximate_inds(sources: DataFrame, num_bits: int = SCREEN_FILTER_BITS) -> DataFrame:
+    """Candidate inclusions from one Bloom filter per column: a superset of the exact pairs.
+
+    Each column is summarized by the set of filter bits its values set
+    (``pmod(xxhash64(value), num_bits)``); A is a candidate for B when every
+    bit of A's filter is set in B's. As equal values set equal bits, every
+    exact inclusion survives. The test runs as inclusion discovery over bit
+    numbers instead of values: at most ``num_bits`` distinct keys per folder
+    instead of all distinct values, and integer keys instead of strings.
+    """
+    fc = FolderColumns(sources)
+    bits = fc.cells.select("folder", F.pmod(F.xxhash64("value"), F.lit(num_bits).cast("long")).alias("value"),
+                           *mask_names(fc.k))
+    sets = attribute_sets(value_masks(bits, ["folder"], fc.k), ["folder"], fc.k)
+    return fc.named(inclusion_pairs(sets, ["folder"], fc.k)).select("folder", "dependent", "referenced")
+
+
+def csv_approximate_inds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return folder_approximate_inds(read_sources(spark, data_dir))

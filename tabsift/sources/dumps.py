@@ -56,10 +56,13 @@ def typed(split: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """One typed row per non-ragged data line, repeated lines included."""
+def parse_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One typed row per non-ragged data line, repeated lines included.
+
+    ``keep`` names further input columns to carry along (``line_id``, say).
+    """
     t = typed(split_lines(lines))
-    return t.where(F.col("n_fields") == F.col("n_header")).select(*RECORD_COLS)
+    return t.where(F.col("n_fields") == F.col("n_header")).select(*RECORD_COLS, *(keep or []))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
