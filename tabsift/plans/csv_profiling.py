@@ -223,3 +223,26 @@ def folder_approximate_inds(sources: DataFrame, num_bits: int = SCREEN_FILTER_BI
 
 def csv_approximate_inds(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_approximate_inds(read_sources(spark, data_dir))
+
+
+def named_cell_inds(cells: DataFrame) -> DataFrame:
+    """Inclusion dependencies from ``folder, name, value`` cells (values already final text)."""
+    names = cells.select("folder", "name").distinct()
+    catalogue = names.withColumn("idx", (F.dense_rank().over(Window.partitionBy("folder").orderBy("name")) - 1)
+                                 .cast("int"))
+    widest = catalogue.agg(F.max("idx")).first()[0]
+    k = words_needed((widest or 0) + 1)
+    numbered = cells.join(catalogue, ["folder", "name"]).select("folder", "value", *one_hot(F.col("idx"), k))
+    sets = attribute_sets(value_masks(numbered, ["folder"], k), ["folder"], k)
+    pairs = inclusion_pairs(sets, ["folder"], k)
+    cat = catalogue.select("folder", "idx", "name")
+    dep = cat.withColumnRenamed("idx", "dep").withColumnRenamed("name", "dependent")
+    ref = cat.withColumnRenamed("idx", "ref").withColumnRenamed("name", "referenced")
+    return pairs.join(dep, ["folder", "dep"]).join(ref, ["folder", "ref"]).select("folder", "dependent", "referenced")
+
+
+def literal_cells(sources: DataFrame) -> DataFrame:
+    """Distinct ``folder, name, value`` cells with empty fields as the text ``'null'``."""
+    return delimited.cells(sources).select(
+        "folder", F.col("column_name").alias("name"),
+        F.coalesce(F.col("value"), F.lit(NULL_TEXT)).alias("value")).distinct()
