@@ -184,3 +184,8 @@ def extend_hint_candidates(spark: SparkSession, data_dir: str, store: str | None
     """Hint candidates kept in a store; a fresh store under the checkpoint folder by default."""
     store = store or scratch_path(spark, "hint-candidates")
     return extend_candidate_store(spark, declared_alphabets(spark, data_dir), store)
+
+
+def recover_in_batches_pending(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Progress report of batch-by-batch recovery: records still waiting after each batch."""
+    return pending_after_batches(recover_in_batches(spark, data_dir, batch_size))
