@@ -153,14 +153,17 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool
     """Read a delimited file with a configurable dialect, every field as a string.
 
     An unquoted empty field is NULL and a quoted empty field (``""``) is the
-    empty string. ``drop_ragged`` skips rows whose field count differs from
-    the header's (the result is cached, because the CSV reader decides what is
-    malformed only for the columns a query reads).
+    empty string: the reader's NULL text is set to a NUL character, which no
+    field holds, so only truly empty fields become NULL. ``drop_ragged`` skips
+    rows whose field count differs from the header's (the result is cached,
+    because the CSV reader decides what is malformed only for the columns a
+    query reads).
     """
     reader = (spark.read.option("sep", sep).option("header", str(header).lower())
               .option("encoding", encoding).option("quote", quote).option("escape", escape)
               .option("ignoreLeadingWhiteSpace", str(ignore_leading_white_space).lower())
-              .option("multiLine", "false").option("inferSchema", "false"))
+              .option("multiLine", "false").option("inferSchema", "false")
+              .option("nullValue", "\u0000"))
     if drop_ragged:
         reader = reader.option("mode", "DROPMALFORMED")
     for key, value in options.items():
