@@ -23,8 +23,16 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_BITS = 16
 
 
-def _first_following(scope: list[str], order: list[Column]) -> Window:
-    return Window.partitionBy(*scope).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+def _nearest_following(col: str, scope: list[str], order: list[str]) -> Column:
+    """First non-NULL ``col`` at or after each row in ascending ``order``.
+
+    Written as the last non-NULL value of a running frame in descending
+    order: a running frame is computed incrementally, whereas a frame reaching
+    to the end of the partition is recomputed for every row.
+    """
+    desc = [F.col(c).desc() for c in order]
+    running = Window.partitionBy(*scope).orderBy(*desc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(col, ignorenulls=True).over(running)
 
 
 def next_point(queries: DataFrame, points: DataFrame, scope: list[str], query_pos: str, point_pos: str,
@@ -46,7 +54,7 @@ def next_point(queries: DataFrame, points: DataFrame, scope: list[str], query_po
     qs = queries.select(*scope, F.col(query_pos).alias("_pos"), F.lit(query_kind).alias("_kind"),
                         F.lit(None).cast(item_type).alias("_item"))
     both = pts.unionByName(qs).withColumn("_blk", F.shiftright(F.col("_pos"), block_bits))
-    near = F.first("_item", ignorenulls=True).over(_first_following([*scope, "_blk"], [F.col("_pos"), F.col("_kind")]))
+    near = _nearest_following("_item", [*scope, "_blk"], ["_pos", "_kind"])
     level1 = both.withColumn("_near", near).where(F.col("_kind") == query_kind).select(
         *scope, F.col("_pos").alias(query_pos), "_blk", "_near")
 
@@ -55,7 +63,7 @@ def next_point(queries: DataFrame, points: DataFrame, scope: list[str], query_po
     open_blocks = level1.where(F.col("_near").isNull()).select(*scope, "_blk").distinct()
     blocks = summary.select(*scope, "_blk", F.lit(0).alias("_kind"), "_item").unionByName(
         open_blocks.select(*scope, "_blk", F.lit(1).alias("_kind"), F.lit(None).cast(item_type).alias("_item")))
-    later = F.first("_item", ignorenulls=True).over(_first_following(scope, [F.col("_blk"), F.col("_kind")]))
+    later = _nearest_following("_item", scope, ["_blk", "_kind"])
     level2 = blocks.withColumn("_later", later).where(F.col("_kind") == 1).select(*scope, "_blk", "_later")
 
     joined = level1.join(level2, [*scope, "_blk"], "left")
