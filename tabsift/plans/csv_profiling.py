@@ -246,3 +246,37 @@ def literal_cells(sources: DataFrame) -> DataFrame:
     return delimited.cells(sources).select(
         "folder", F.col("column_name").alias("name"),
         F.coalesce(F.col("value"), F.lit(NULL_TEXT)).alias("value")).distinct()
+
+
+def folder_column_profile(sources: DataFrame) -> DataFrame:
+    """Per folder and ``table.column``: the statistics behind foreign-key ranking.
+
+    ``n_filled`` non-empty fields, ``n_distinct`` distinct values,
+    ``is_unique`` (filled, and no value repeats), ``n_included_in`` columns
+    holding all its values and ``n_includes`` columns whose values it all
+    holds. Empty fields are skipped. Distinct counts come from the attribute
+    sets and inclusion counts from the pairs, so every figure is an
+    aggregation of tables already built for inclusion discovery.
+    """
+    fc = FolderColumns(sources, nulls="ignore", qualify=True)
+    sets = attribute_sets(fc.value_masks(), ["folder"], fc.k, counts=True)
+    distinct = (sets.select("folder", F.explode(members(fc.k)).alias("idx"), "n_values")
+                .groupBy("folder", "idx").agg(F.sum("n_values").alias("n_distinct")))
+    filled = fc.cells.groupBy("folder", "idx").agg(F.count(F.lit(1)).alias("n_filled"))
+    pairs = inclusion_pairs(sets.drop("n_values"), ["folder"], fc.k)
+    included_in = pairs.groupBy("folder", F.col("dep").alias("idx")).agg(F.count(F.lit(1)).alias("n_included_in"))
+    includes = pairs.groupBy("folder", F.col("ref").alias("idx")).agg(F.count(F.lit(1)).alias("n_includes"))
+    out = (fc.catalogue.join(filled, ["folder", "idx"], "left").join(distinct, ["folder", "idx"], "left")
+           .join(included_in, ["folder", "idx"], "left").join(includes, ["folder", "idx"], "left"))
+    zero = F.lit(0).cast("long")
+    n_filled = F.coalesce("n_filled", zero)
+    n_distinct = F.coalesce("n_distinct", zero)
+    return out.select("folder", F.col("name").alias("column"), n_filled.cast("long").alias("n_filled"),
+                      n_distinct.cast("long").alias("n_distinct"),
+                      ((n_filled > 0) & (n_filled == n_distinct)).alias("is_unique"),
+                      F.coalesce("n_included_in", zero).cast("long").alias("n_included_in"),
+                      F.coalesce("n_includes", zero).cast("long").alias("n_includes"))
+
+
+def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return folder_column_profile(read_sources(spark, data_dir))

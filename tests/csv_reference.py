@@ -157,3 +157,19 @@ def fk_candidates(sources):
             if cols[a] <= cols[b] and len(values_b) == len(set(values_b)):
                 out.append((folder, a, b, len(cols[a])))
     return out
+
+
+def column_profile(sources):
+    sets, lists, owner = column_values(sources, nulls="ignore", qualify=True)
+    for fid, folder, name, header, data in tables(sources):
+        for hname in header:
+            sets.setdefault(folder, {}).setdefault(f"{name[: -len('.csv')]}.{hname}", set())
+    out = []
+    for folder, cols in sets.items():
+        for c, values in cols.items():
+            filled = lists.get(folder, {}).get(c, [])
+            inc_in = sum(1 for b in cols if b != c and values and values <= cols[b])
+            incs = sum(1 for a in cols if a != c and cols[a] and cols[a] <= values)
+            out.append((folder, c, len(filled), len(values), bool(filled) and len(filled) == len(values),
+                        inc_in, incs))
+    return out

@@ -105,3 +105,11 @@ def test_folder_reports_written(spark, tmp_path):
     C.write_folder_reports(C.folder_inds(handmade(spark)), out)
     back = spark.read.text(out).where("folder = 'f1'").collect()
     assert sorted(r.value for r in back) == ["a < t, t_a", "p < t_p", "t_a < a, t", "t_p < p"]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_column_profile_matches_python(spark, data_root, scale):
+    d = os.path.join(data_root, scale)
+    local = [tuple(r) for r in C.read_sources(spark, d).select("file_id", "folder", "file_name", "content").collect()]
+    assert rows(C.csv_column_profile(spark, d)) == sorted(ref.column_profile(local), key=repr)
+    assert rows(C.folder_column_profile(handmade(spark))) == sorted(ref.column_profile(HANDMADE), key=repr)
