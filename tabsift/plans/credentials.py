@@ -144,7 +144,8 @@ def pending_after_batches(batches: DataFrame) -> DataFrame:
     A record of batch ``b_r`` whose digest is first solved in batch ``s_r``
     stops waiting after batch ``min(b_r, s_r)``; the count after batch ``b``
     is the number of records with that value above ``b``. Counts per batch
-    are aggregated first, so the running total runs over one row per batch.
+    are aggregated first; the running total over them is distributed
+    (``ranking.running_total``), not a window over one partition.
     """
     done_at = F.least(F.col("batch"), F.coalesce(F.col("solved_batch"), F.col("batch")))
     per_batch = batches.groupBy(done_at.alias("b")).agg(F.count(F.lit(1)).alias("n"))
