@@ -10,15 +10,18 @@ Column numbers are assigned per folder from the headers alone (a catalogue as
 small as the schemas). They are attached to each file row before its lines
 are exploded, so no join ever touches cell-sized data; the only cell-sized
 shuffle is the ``bit_or`` aggregation by ``(folder, value)``, combined map-side.
+Masks are as wide as each folder needs (see ``FolderColumns``).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsift.operators.inclusion import (attribute_sets, inclusion_pairs, mask_names, members, one_hot,
-                                         value_masks, words_needed)
+from tabsift.functions.bits import WORD_BITS
+from tabsift.operators.inclusion import attribute_sets, inclusion_pairs, mask_names, members, one_hot, value_masks
 from tabsift.functions.text import NULL_TEXT
 from tabsift.sources import delimited
 from tabsift.sources.tables import read_table
@@ -39,9 +42,14 @@ def _column_name(file_name, header_name, qualify: bool):
 class FolderColumns:
     """Per-folder column catalogue and the cells of every folder, numbered by it.
 
-    ``catalogue``: ``folder, idx, name, table`` with ``idx`` following the
-    code-point order of the names inside the folder. ``cells``:
-    ``folder, idx, value`` plus one-hot masks ``m0..mK``.
+    ``catalogue``: ``folder, idx, name, table, k`` with ``idx`` following the
+    code-point order of the names inside the folder and ``k`` the folder's
+    mask width in 64-bit words. ``cells``: ``folder, k, idx, value``.
+
+    Masks are as wide as their own folder needs: folders are grouped by
+    width, and every job runs once per width class (a handful of classes),
+    so one folder with thousands of columns does not widen the cells of all
+    the others.
     """
 
     def __init__(self, sources: DataFrame, nulls: str = "literal", qualify: bool = False):
@@ -49,45 +57,52 @@ class FolderColumns:
         fields = files.select("file_id", "folder", "file_name", F.posexplode("header").alias("pos", "header_name"))
         fields = fields.withColumn("name", _column_name(F.col("file_name"), F.col("header_name"), qualify))
         names = fields.groupBy("folder", "name").agg(F.min(_table_name(F.col("file_name"))).alias("table"))
-        order = Window.partitionBy("folder").orderBy("name")
-        self.catalogue = names.withColumn("idx", (F.dense_rank().over(order) - 1).cast("int"))
-        widest = self.catalogue.agg(F.max("idx")).first()[0]
-        self.k = words_needed((widest or 0) + 1)
+        self.catalogue = numbered_catalogue(names)
+        self.classes = width_classes(self.catalogue)
 
-        numbered = fields.join(self.catalogue.select("folder", "name", "idx"), ["folder", "name"])
+        numbered = fields.join(self.catalogue.select("folder", "name", "idx", "k"), ["folder", "name"])
         col_map = numbered.groupBy("file_id").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "idx"))), lambda s: s["idx"]).alias("col_map"))
+            F.transform(F.array_sort(F.collect_list(F.struct("pos", "idx"))), lambda s: s["idx"]).alias("col_map"),
+            F.max("k").alias("k"))
         lines = files.join(col_map, "file_id").select(
-            "folder", "n_header", "col_map", F.explode("data").alias("line"))
+            "folder", "k", "n_header", "col_map", F.explode("data").alias("line"))
         tokens = delimited.tokens(F.col("line")["text"])
         per_field = F.transform(F.sequence(F.lit(0), F.greatest(F.col("n_header") - 1, F.lit(0))),
                                 lambda i: F.struct(F.get(F.col("col_map"), i).alias("idx"),
                                                    F.get(tokens, i).alias("token")))
-        raw = lines.where(F.col("n_header") > 0).select("folder", F.inline(per_field))
+        raw = lines.where(F.col("n_header") > 0).select("folder", "k", F.inline(per_field))
         text = delimited.unquote(F.col("token"))
         value = F.when(text != "", text)
         if nulls == "literal":
             value = F.coalesce(value, F.lit(NULL_TEXT))
         elif nulls != "ignore":
             raise ValueError(f"nulls must be 'literal' or 'ignore', not {nulls!r}")
-        cells = raw.select("folder", "idx", value.alias("value"))
+        cells = raw.select("folder", "k", "idx", value.alias("value"))
         if nulls == "ignore":
             cells = cells.where(F.col("value").isNotNull())
-        self.cells = cells.select("folder", "idx", "value", *one_hot(F.col("idx"), self.k))
+        self.cells = cells
+
+    def masked(self, k: int) -> DataFrame:
+        """Cells of the folders of width class ``k``, with their one-hot masks."""
+        return masked_cells(self.cells, k)
+
+    def value_masks(self, k: int) -> DataFrame:
+        return value_masks(self.masked(k), ["folder"], k)
 
-    def value_masks(self) -> DataFrame:
-        return value_masks(self.cells, ["folder"], self.k)
+    def sets(self, k: int, counts: bool = False) -> DataFrame:
+        return attribute_sets(self.value_masks(k), ["folder"], k, counts)
+
+    def per_class(self, build) -> DataFrame:
+        """Union of ``build(k)`` over the width classes."""
+        return reduce(DataFrame.unionByName, [build(k) for k in self.classes])
 
     def named(self, pairs: DataFrame) -> DataFrame:
         """Replace column numbers ``dep``/``ref`` by names."""
-        cat = self.catalogue.select("folder", "idx", "name")
-        dep = cat.withColumnRenamed("idx", "dep").withColumnRenamed("name", "dependent")
-        ref = cat.withColumnRenamed("idx", "ref").withColumnRenamed("name", "referenced")
-        return pairs.join(dep, ["folder", "dep"]).join(ref, ["folder", "ref"])
+        return name_pairs(pairs, self.catalogue)
 
     def pairs(self) -> DataFrame:
-        sets = attribute_sets(self.value_masks(), ["folder"], self.k)
-        return self.named(inclusion_pairs(sets, ["folder"], self.k)).select("folder", "dependent", "referenced")
+        return self.per_class(lambda k: self.named(inclusion_pairs(self.sets(k), ["folder"], k))
+                              .select("folder", "dependent", "referenced"))
 
     def folder_names(self) -> DataFrame:
         """One row per folder: its column names ordered by column number."""
@@ -95,6 +110,34 @@ class FolderColumns:
             F.transform(F.array_sort(F.collect_list(F.struct("idx", "name"))), lambda s: s["name"]).alias("names"))
 
 
+def numbered_catalogue(names: DataFrame) -> DataFrame:
+    """Number the distinct ``folder, name`` rows per folder and add the folder's width class.
+
+    Both windows run over one folder's column names, a set as small as its
+    schemas.
+    """
+    numbered = names.withColumn("idx", (F.dense_rank().over(Window.partitionBy("folder").orderBy("name")) - 1)
+                                .cast("int"))
+    width = F.max("idx").over(Window.partitionBy("folder")) + 1
+    return numbered.withColumn("k", F.ceil(width / WORD_BITS).cast("int"))
+
+
+def width_classes(catalogue: DataFrame) -> list[int]:
+    """The distinct mask widths (one small value per class, never per folder)."""
+    return sorted(r[0] for r in catalogue.select("k").distinct().collect()) or [1]
+
+
+def masked_cells(cells: DataFrame, k: int) -> DataFrame:
+    return cells.where(F.col("k") == k).select("folder", "idx", "value", *one_hot(F.col("idx"), k))
+
+
+def name_pairs(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
+    cat = catalogue.select("folder", "idx", "name")
+    dep = cat.withColumnRenamed("idx", "dep").withColumnRenamed("name", "dependent")
+    ref = cat.withColumnRenamed("idx", "ref").withColumnRenamed("name", "referenced")
+    return pairs.join(dep, ["folder", "dep"]).join(ref, ["folder", "ref"])
+
+
 def folder_inds(sources: DataFrame, nulls: str = "literal", qualify: bool = False) -> DataFrame:
     """Inclusion dependencies of every folder: ``folder, dependent, referenced``."""
     return FolderColumns(sources, nulls, qualify).pairs()
@@ -113,10 +156,24 @@ def single_folder_inds(sources: DataFrame, folder: str, nulls: str = "literal",
 def folder_value_sets(sources: DataFrame) -> DataFrame:
     """Distinct attribute sets per folder: ``folder, attrs, n_values``."""
     fc = FolderColumns(sources)
-    sets = attribute_sets(fc.value_masks(), ["folder"], fc.k, counts=True)
-    named = sets.join(fc.folder_names(), "folder")
-    return named.select("folder", F.transform(members(fc.k), lambda i: F.get(F.col("names"), i)).alias("attrs"),
-                        "n_values")
+    names = fc.folder_names()
+
+    def build(k):
+        named = fc.sets(k, counts=True).join(names, "folder")
+        return named.select("folder", F.transform(members(k), lambda i: F.get(F.col("names"), i)).alias("attrs"),
+                            "n_values")
+    return fc.per_class(build)
+
+
+def _distinct_and_pairs(fc: FolderColumns) -> tuple[DataFrame, DataFrame]:
+    """Per column its distinct count, and the inclusion pairs, over all width classes."""
+    def distinct(k):
+        return (fc.sets(k, counts=True).select("folder", F.explode(members(k)).alias("idx"), "n_values")
+                .groupBy("folder", "idx").agg(F.sum("n_values").alias("n_distinct")))
+
+    def pairs(k):
+        return inclusion_pairs(fc.sets(k), ["folder"], k)
+    return fc.per_class(distinct), fc.per_class(pairs)
 
 
 def folder_fk_candidates(sources: DataFrame) -> DataFrame:
@@ -128,17 +185,13 @@ def folder_fk_candidates(sources: DataFrame) -> DataFrame:
     count of cells, so no per-column distinct aggregation is needed.
     """
     fc = FolderColumns(sources, nulls="ignore", qualify=True)
-    sets = attribute_sets(fc.value_masks(), ["folder"], fc.k, counts=True)
-    distinct = (sets.select("folder", F.explode(members(fc.k)).alias("idx"), "n_values")
-                .groupBy("folder", "idx").agg(F.sum("n_values").alias("n_distinct")))
+    distinct, pairs = _distinct_and_pairs(fc)
     filled = fc.cells.groupBy("folder", "idx").agg(F.count(F.lit(1)).alias("n_filled"))
     stats = distinct.join(filled, ["folder", "idx"]).join(fc.catalogue, ["folder", "idx"])
     dep = stats.select("folder", F.col("idx").alias("dep"), F.col("table").alias("dep_table"),
                        F.col("n_distinct").alias("n_values"))
     ref = stats.where(F.col("n_filled") == F.col("n_distinct")).select(
         "folder", F.col("idx").alias("ref"), F.col("table").alias("ref_table"))
-    sets_plain = sets.drop("n_values")
-    pairs = inclusion_pairs(sets_plain, ["folder"], fc.k)
     joined = pairs.join(dep, ["folder", "dep"]).join(ref, ["folder", "ref"]).where(
         F.col("dep_table") != F.col("ref_table"))
     return fc.named(joined).select("folder", "dependent", "referenced", F.col("n_values").cast("long"))
@@ -215,10 +268,13 @@ def folder_approximate_inds(sources: DataFrame, num_bits: int = SCREEN_FILTER_BI
     instead of all distinct values, and integer keys instead of strings.
     """
     fc = FolderColumns(sources)
-    bits = fc.cells.select("folder", F.pmod(F.xxhash64("value"), F.lit(num_bits).cast("long")).alias("value"),
-                           *mask_names(fc.k))
-    sets = attribute_sets(value_masks(bits, ["folder"], fc.k), ["folder"], fc.k)
-    return fc.named(inclusion_pairs(sets, ["folder"], fc.k)).select("folder", "dependent", "referenced")
+
+    def build(k):
+        bits = fc.masked(k).select("folder", F.pmod(F.xxhash64("value"), F.lit(num_bits).cast("long")).alias("value"),
+                                   *mask_names(k))
+        sets = attribute_sets(value_masks(bits, ["folder"], k), ["folder"], k)
+        return fc.named(inclusion_pairs(sets, ["folder"], k)).select("folder", "dependent", "referenced")
+    return fc.per_class(build)
 
 
 def csv_approximate_inds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,18 +283,15 @@ def csv_approximate_inds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_cell_inds(cells: DataFrame) -> DataFrame:
     """Inclusion dependencies from ``folder, name, value`` cells (values already final text)."""
-    names = cells.select("folder", "name").distinct()
-    catalogue = names.withColumn("idx", (F.dense_rank().over(Window.partitionBy("folder").orderBy("name")) - 1)
-                                 .cast("int"))
-    widest = catalogue.agg(F.max("idx")).first()[0]
-    k = words_needed((widest or 0) + 1)
-    numbered = cells.join(catalogue, ["folder", "name"]).select("folder", "value", *one_hot(F.col("idx"), k))
-    sets = attribute_sets(value_masks(numbered, ["folder"], k), ["folder"], k)
-    pairs = inclusion_pairs(sets, ["folder"], k)
-    cat = catalogue.select("folder", "idx", "name")
-    dep = cat.withColumnRenamed("idx", "dep").withColumnRenamed("name", "dependent")
-    ref = cat.withColumnRenamed("idx", "ref").withColumnRenamed("name", "referenced")
-    return pairs.join(dep, ["folder", "dep"]).join(ref, ["folder", "ref"]).select("folder", "dependent", "referenced")
+    catalogue = numbered_catalogue(cells.select("folder", "name").distinct())
+    numbered = cells.join(catalogue.select("folder", "name", "idx", "k"), ["folder", "name"]).select(
+        "folder", "k", "idx", "value")
+
+    def build(k):
+        sets = attribute_sets(value_masks(masked_cells(numbered, k), ["folder"], k), ["folder"], k)
+        return name_pairs(inclusion_pairs(sets, ["folder"], k), catalogue).select(
+            "folder", "dependent", "referenced")
+    return reduce(DataFrame.unionByName, [build(k) for k in width_classes(catalogue)])
 
 
 def literal_cells(sources: DataFrame) -> DataFrame:
@@ -259,11 +312,8 @@ def folder_column_profile(sources: DataFrame) -> DataFrame:
     aggregation of tables already built for inclusion discovery.
     """
     fc = FolderColumns(sources, nulls="ignore", qualify=True)
-    sets = attribute_sets(fc.value_masks(), ["folder"], fc.k, counts=True)
-    distinct = (sets.select("folder", F.explode(members(fc.k)).alias("idx"), "n_values")
-                .groupBy("folder", "idx").agg(F.sum("n_values").alias("n_distinct")))
+    distinct, pairs = _distinct_and_pairs(fc)
     filled = fc.cells.groupBy("folder", "idx").agg(F.count(F.lit(1)).alias("n_filled"))
-    pairs = inclusion_pairs(sets.drop("n_values"), ["folder"], fc.k)
     included_in = pairs.groupBy("folder", F.col("dep").alias("idx")).agg(F.count(F.lit(1)).alias("n_included_in"))
     includes = pairs.groupBy("folder", F.col("ref").alias("idx")).agg(F.count(F.lit(1)).alias("n_includes"))
     out = (fc.catalogue.join(filled, ["folder", "idx"], "left").join(distinct, ["folder", "idx"], "left")

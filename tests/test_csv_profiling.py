@@ -79,9 +79,15 @@ def test_folder_without_tables_is_rejected(spark):
 def test_many_columns_in_one_folder(spark):
     header = ";".join(f"c{i:02d}" for i in range(70))
     body = "\n".join(";".join(str((r * (i % 5)) % 3) for i in range(70)) for r in range(4))
-    data = [(1, "w", "wide.csv", header + "\n" + body + "\n"), (2, "w", "k.csv", "c00;z\n0;1\n")]
+    # A wide folder (two mask words) next to a narrow one (one word).
+    data = [(1, "w", "wide.csv", header + "\n" + body + "\n"), (2, "w", "k.csv", "c00;z\n0;1\n"),
+            (3, "n", "a.csv", "x;y\n1;1\n2;1\n"), (4, "n", "b.csv", "y;z\n1;2\n")]
     src = spark.createDataFrame(data, SCHEMA)
     assert rows(C.folder_inds(src)) == sorted(set(ref.inds(data)), key=repr)
+    assert rows(C.folder_fk_candidates(src)) == sorted(ref.fk_candidates(data), key=repr)
+    got_sets = sorted(((f, list(a), n) for f, a, n in rows(C.folder_value_sets(src))), key=repr)
+    assert got_sets == sorted(ref.value_sets(data), key=repr)
+    assert rows(C.folder_column_profile(src)) == sorted(ref.column_profile(data), key=repr)
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
