@@ -40,3 +40,42 @@ def chunk_documents_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document texts as UTF-8 bytes, in chunks of at most 10,024 bytes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.encode("text", "UTF-8").alias("payload"))
     return P.chunk(docs, "doc_id", "payload")
+
+
+# Reference SQL (DuckDB) ---------------------------------------------------
+
+#: Every non-NULL payload restores exactly, in ceil(bytes / 10,024) chunks.
+PAYLOAD_ROUNDTRIP_SQL = (
+    "SELECT payload_id, CAST(ceil(octet_length(payload) / 10024.0) AS INTEGER) AS n_chunks, "
+    "true AS restored_equal FROM payloads WHERE payload IS NOT NULL"
+)
+
+#: Missing, conflicting and out-of-range indexes and stated counts of incomplete transfers.
+TRANSFER_GAPS_SQL = """
+WITH once AS (SELECT DISTINCT payload_id, chunk_idx, n_chunks, chunk FROM payload_chunks),
+per_idx AS (
+  SELECT payload_id, chunk_idx, count(DISTINCT chunk) AS versions FROM once GROUP BY payload_id, chunk_idx
+),
+stated AS (
+  SELECT payload_id, list_sort(list_distinct(list(n_chunks))) AS stated_counts, max(n_chunks) AS k
+  FROM once GROUP BY payload_id
+),
+recv AS (
+  SELECT payload_id, list_sort(list(chunk_idx)) AS received,
+         coalesce(list_sort(list(chunk_idx) FILTER (WHERE versions > 1)), []) AS conflicting
+  FROM per_idx GROUP BY payload_id
+),
+status AS (
+  SELECT s.payload_id, s.k, s.stated_counts, r.received, r.conflicting,
+         (len(s.stated_counts) = 1 AND s.k >= 1 AND len(r.received) = s.k AND list_min(r.received) = 0
+          AND list_max(r.received) = s.k - 1 AND len(r.conflicting) = 0) AS complete
+  FROM stated s JOIN recv r USING (payload_id)
+)
+SELECT payload_id,
+       CAST(CASE WHEN k >= 1 THEN list_filter(range(0, k), lambda x: NOT list_contains(received, x)) ELSE [] END
+            AS INTEGER[]) AS missing,
+       CAST(conflicting AS INTEGER[]) AS conflicting,
+       CAST(list_filter(received, lambda x: x < 0 OR x >= k) AS INTEGER[]) AS out_of_range,
+       CAST(stated_counts AS INTEGER[]) AS stated_counts
+FROM status WHERE NOT complete
+"""

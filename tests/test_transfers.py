@@ -102,3 +102,12 @@ def test_write_reassembled(spark, small_dir, tmp_path):
     n_ok = spark.read.parquet(str(tmp_path / "ok")).count()
     n_bad = spark.read.parquet(str(tmp_path / "bad")).count()
     assert n_ok + n_bad == result.count()
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_sql_statements(spark, data_root, scale):
+    from conftest import duck_views
+    d = os.path.join(data_root, scale)
+    con = duck_views(d, ["payloads", "payload_chunks"])
+    assert rows(T.payload_roundtrip_check(spark, d)) == sorted(con.execute(T.PAYLOAD_ROUNDTRIP_SQL).fetchall(), key=repr)
+    assert rows(T.transfer_gaps(spark, d)) == sorted(con.execute(T.TRANSFER_GAPS_SQL).fetchall(), key=repr)
