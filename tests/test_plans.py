@@ -3,6 +3,9 @@ give the same result at any shuffle partition count."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from conftest import rows
 
@@ -28,14 +31,17 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow
                 "PythonUDF")
 
 
-def executed_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+def physical_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_and_no_single_partition(spark, small_dir, job):
-    plan = executed_plan(job(spark, small_dir))
+    plan = physical_plan(job(spark, small_dir))
+    assert "== Physical Plan ==" in plan
     for node in PYTHON_NODES:
         assert node not in plan, node
     for line in plan.splitlines():
