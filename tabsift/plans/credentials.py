@@ -176,8 +176,8 @@ def extend_candidate_store(spark: SparkSession, alphabets: DataFrame, store: str
     schema = _parse_datatype_string(CANDIDATE_SCHEMA)
     stored = read_store(spark, store, schema).select("alphabet").distinct()
     missing = alphabets.select("alphabet").distinct().join(stored, "alphabet", "left_anti")
-    fresh = hint_lookup(missing, max_candidates)
-    append_batch(fresh, store)
+    if missing.limit(1).count():
+        append_batch(hint_lookup(missing, max_candidates), store)
     return read_store(spark, store, schema)
 
 

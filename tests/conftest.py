@@ -46,3 +46,11 @@ def duck_views(data_dir: str, names) -> duckdb.DuckDBPyConnection:
 
 def rows(df) -> list[tuple]:
     return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def scale_path(root: str, scale: str) -> str:
+    """Folder of one scale (or of the small tables with odd rows) under the test-data root."""
+    path = os.path.join(root, scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"{scale} tables are not in TEST_DATA_DIR")
+    return path

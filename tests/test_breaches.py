@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-import os
 import re
 
 import csv_reference
 import dump_reference as ref
 import pytest
 import xxhash
-from conftest import rows
+from conftest import rows, scale_path
 
 from tabsift.operators import bloom as BF
 from tabsift.plans import breaches as BR
@@ -84,7 +83,7 @@ def test_first_seen_collisions_and_prior(spark):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_breach_jobs(spark, data_root, scale):
-    d = os.path.join(data_root, scale)
+    d = scale_path(data_root, scale)
     m = BF.BREACH_FILTER_BITS
     leaks = [(r.digest, r.list_name) for r in spark.read.parquet(f"{d}/breached_digests.parquet").collect()]
     elements = {norm(x) for x, _ in leaks} - {None}
@@ -126,7 +125,7 @@ def test_breach_jobs(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_first_seen_digests(spark, data_root, scale):
-    d = os.path.join(data_root, scale)
+    d = scale_path(data_root, scale)
     raw = spark.read.parquet(f"{d}/dump_lines.parquet").collect()
     records, _ = ref.parse([(r.dump, r.line_no, r.line) for r in raw])
     by_key = {(r.dump, r.line_no): r for r in raw}
@@ -166,7 +165,7 @@ def test_orders_semijoin(spark, medium_dir):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_approximate_inds_cover_exact(spark, data_root, scale):
-    d = os.path.join(data_root, scale)
+    d = scale_path(data_root, scale)
     approx = set(rows(CP.csv_approximate_inds(spark, d)))
     exact = set(rows(CP.csv_folder_inds(spark, d)))
     assert exact <= approx

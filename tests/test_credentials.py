@@ -9,7 +9,7 @@ import os
 
 import dump_reference as ref
 import pytest
-from conftest import rows
+from conftest import rows, scale_path
 
 from tabsift.operators import candidates as G
 from tabsift.operators import recovery as R
@@ -68,7 +68,7 @@ def local_lines(spark, d):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_parse_and_quarantine(spark, data_root, scale):
-    d = os.path.join(data_root, scale)
+    d = scale_path(data_root, scale)
     records, quarantine = ref.parse(local_lines(spark, d))
     got = sorted(((a, b, c, e, f, g, h, list(i)) for a, b, c, e, f, g, h, i in rows(C.parse_dump_records(spark, d))),
                  key=repr)
@@ -108,7 +108,7 @@ def test_handmade_dump(spark):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_recovery_matches_python(spark, data_root, scale):
-    d = os.path.join(data_root, scale)
+    d = scale_path(data_root, scale)
     records, _ = ref.parse(local_lines(spark, d))
     expected, details = ref.recover(records, BUDGET)
     got = rows(C.recover_hashed_dumps(spark, d, BUDGET))

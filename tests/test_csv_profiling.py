@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 
 import csv_reference as ref
 import pytest
-from conftest import rows
+from conftest import rows, scale_path
 from pyspark.sql import functions as F
 
 from tabsift.plans import csv_profiling as C
@@ -92,7 +91,7 @@ def test_many_columns_in_one_folder(spark):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_sources_tables_match_python(spark, data_root, scale):
-    d = os.path.join(data_root, scale)
+    d = scale_path(data_root, scale)
     src = C.read_sources(spark, d)
     local = [tuple(r) for r in src.select("file_id", "folder", "file_name", "content").collect()]
     assert rows(C.csv_table_inventory(spark, d)) == sorted(ref.inventory(local), key=repr)
@@ -115,7 +114,7 @@ def test_folder_reports_written(spark, tmp_path):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_column_profile_matches_python(spark, data_root, scale):
-    d = os.path.join(data_root, scale)
+    d = scale_path(data_root, scale)
     local = [tuple(r) for r in C.read_sources(spark, d).select("file_id", "folder", "file_name", "content").collect()]
     assert rows(C.csv_column_profile(spark, d)) == sorted(ref.column_profile(local), key=repr)
     assert rows(C.folder_column_profile(handmade(spark))) == sorted(ref.column_profile(HANDMADE), key=repr)

@@ -6,7 +6,7 @@ import bisect
 import os
 
 import pytest
-from conftest import duck_views, rows
+from conftest import duck_views, rows, scale_path
 
 from tabsift.operators import bitmaps as B
 from tabsift.plans import segments as S
@@ -138,7 +138,7 @@ def brute_changes(members, changes):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_change_log_and_seeks_match_python(spark, data_root, scale):
-    d = os.path.join(data_root, scale)
+    d = scale_path(data_root, scale)
     members = read_local(spark, d, "segment_members")
     changes = read_local(spark, d, "segment_changes")
     state, rejected = brute_changes(members, changes)
@@ -173,7 +173,7 @@ SQL_JOBS = [
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", SQL_JOBS, ids=[j.__name__ for j, _ in SQL_JOBS])
 def test_jobs_match_duckdb(spark, data_root, scale, job, sql):
-    d = os.path.join(data_root, scale)
+    d = scale_path(data_root, scale)
     con = duck_views(d, SEG_TABLES)
     assert rows(job(spark, d)) == sorted(con.execute(sql).fetchall(), key=repr)
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 
 import pytest
-from conftest import rows
+from conftest import rows, scale_path
 
 from tabsift.operators import payloads as P
 from tabsift.plans import transfers as T
@@ -81,7 +80,7 @@ def test_damaged_transfers(spark):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_tables_match_python(spark, data_root, scale):
-    d = os.path.join(data_root, scale)
+    d = scale_path(data_root, scale)
     payloads = [(r.payload_id, r.payload) for r in spark.read.parquet(f"{d}/payloads.parquet").collect()]
     assert as_bytes(T.chunk_payloads(spark, d).collect()) == brute_chunks(payloads)
     assert all(r.restored_equal for r in T.payload_roundtrip_check(spark, d).collect())
@@ -107,7 +106,7 @@ def test_write_reassembled(spark, small_dir, tmp_path):
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_sql_statements(spark, data_root, scale):
     from conftest import duck_views
-    d = os.path.join(data_root, scale)
+    d = scale_path(data_root, scale)
     con = duck_views(d, ["payloads", "payload_chunks"])
     assert rows(T.payload_roundtrip_check(spark, d)) == sorted(con.execute(T.PAYLOAD_ROUNDTRIP_SQL).fetchall(), key=repr)
     assert rows(T.transfer_gaps(spark, d)) == sorted(con.execute(T.TRANSFER_GAPS_SQL).fetchall(), key=repr)
