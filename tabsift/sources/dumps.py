@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.operators.joins import broadcast_if_small
 from tabsift.sources.delimited import FIELD_PATTERN_TRIM_LEADING, is_quoted, tokens, unquote
 
 RECORD_COLS = ["dump", "line_no", "id", "name", "alphabet", "length", "digest", "hints"]
@@ -38,7 +39,9 @@ def split_lines(lines: DataFrame) -> DataFrame:
         "dump", F.size(tokens(F.col("line"), FIELD_PATTERN_TRIM_LEADING)).alias("n_header"))
     data = lines.where((F.col("line_no") != 1) & ~F.col("line").rlike(r"^\s*$"))
     data = data.withColumn("fields", tokens(F.col("line"), FIELD_PATTERN_TRIM_LEADING))
-    return data.join(header, "dump").withColumn("n_fields", F.size("fields"))
+    # One header row per dump: broadcast when that count is small, so that a
+    # dump holding a large share of all lines is never shuffled to one task.
+    return data.join(broadcast_if_small(header), "dump").withColumn("n_fields", F.size("fields"))
 
 
 def typed(split: DataFrame) -> DataFrame:
