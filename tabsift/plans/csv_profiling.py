@@ -167,12 +167,15 @@ def folder_value_sets(sources: DataFrame) -> DataFrame:
 
 def _distinct_and_pairs(fc: FolderColumns) -> tuple[DataFrame, DataFrame]:
     """Per column its distinct count, and the inclusion pairs, over all width classes."""
+    counted = {k: fc.sets(k, counts=True) for k in fc.classes}
+
     def distinct(k):
-        return (fc.sets(k, counts=True).select("folder", F.explode(members(k)).alias("idx"), "n_values")
+        return (counted[k].select("folder", F.explode(members(k)).alias("idx"), "n_values")
                 .groupBy("folder", "idx").agg(F.sum("n_values").alias("n_distinct")))
 
     def pairs(k):
-        return inclusion_pairs(fc.sets(k), ["folder"], k)
+        # The same counted sets, so the cells are aggregated once for both.
+        return inclusion_pairs(counted[k].drop("n_values"), ["folder"], k)
     return fc.per_class(distinct), fc.per_class(pairs)
 
 
