@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.bits import WORD_BITS, set_offsets, single_bit
 from tabsift.functions.text import text_form
+from tabsift.operators.partitioning import spread_small_input
 
 
 def mask_names(k: int) -> list[str]:
@@ -123,6 +124,7 @@ def table_cells(tables: dict[str, DataFrame], numbers: dict, k: int, nulls: str
     """
     parts = []
     for table, df in tables.items():
+        df = spread_small_input(df)
         structs = [
             F.struct(text_form(F.col(f"`{f.name}`"), f.dataType, nulls).alias("value"),
                      *one_hot_literal(numbers[(table, f.name)], k))
