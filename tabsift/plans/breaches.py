@@ -44,7 +44,7 @@ def merge_breach_filters(spark: SparkSession, data_dir: str, num_bits: int = BF.
 
 
 def write_filter(filt: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = filt.write.mode("overwrite")
+    writer = filt.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -211,7 +211,7 @@ def write_folder_reports(pairs: DataFrame, path: str) -> None:
     """Write one text report per folder (a ``folder=...`` sub-folder each), sorted by dependent."""
     lines = folder_report_lines(pairs)
     (lines.repartition("folder").sortWithinPartitions("folder", "dependent")
-     .select("folder", "line").write.mode("overwrite").partitionBy("folder").text(path))
+     .select("folder", "line").write.mode("errorifexists").partitionBy("folder").text(path))
 
 
 # Jobs over a data folder -------------------------------------------------
@@ -233,7 +233,7 @@ def csv_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ragged_rows(ragged: DataFrame, path: str) -> None:
-    ragged.write.mode("overwrite").parquet(path)
+    ragged.write.mode("errorifexists").parquet(path)
 
 
 def csv_value_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,8 @@ def order_table_ind_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_pairs(pairs: DataFrame, path: str) -> None:
-    """Store the pairs as a Parquet table, replacing an earlier run."""
-    pairs.write.mode("overwrite").parquet(path)
+    """Store the pairs as a Parquet table at a new path."""
+    pairs.write.mode("errorifexists").parquet(path)
 
 
 def write_report(lines: DataFrame, path: str) -> None:
@@ -41,7 +41,7 @@ def write_report(lines: DataFrame, path: str) -> None:
     The sort is a range-partitioned global sort, so the lines come out in
     order across the part files.
     """
-    lines.orderBy("dependent").select("line").write.mode("overwrite").text(path)
+    lines.orderBy("dependent").select("line").write.mode("errorifexists").text(path)
 
 
 #: DuckDB SQL stating the pairs of ``order_table_inds`` over views named as the tables.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.operators import bitmaps as B
+from tabsift.operators.stores import read_latest, write_version
 from tabsift.sources.tables import read_table
 
 #: Seek capacity: positions below 2**39 can be clear bits.
@@ -30,9 +31,14 @@ def segment_bitmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.build_bitmaps(read_table(spark, data_dir, "segment_members"), "segment", "member_pos")
 
 
-def write_bitmaps(bitmaps: DataFrame, path: str) -> None:
-    """Store a bitmap table, replacing an earlier version."""
-    bitmaps.write.mode("overwrite").parquet(path)
+def write_bitmaps(bitmaps: DataFrame, table: str) -> str:
+    """Store a bitmap table as its newest version; earlier versions stay but are no longer read."""
+    return write_version(bitmaps, table)
+
+
+def read_bitmaps(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of a stored bitmap table."""
+    return read_latest(spark, table)
 
 
 def probe_membership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,21 +98,19 @@ def rejected_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.rejected_changes(read_table(spark, data_dir, "segment_changes"), "segment")
 
 
-def upsert_bitmaps(spark: SparkSession, stored_path: str, changes: DataFrame, out_path: str,
-                   rejects_path: str | None = None) -> DataFrame:
-    """Merge a change log into a stored bitmap table and write the new version.
+def upsert_bitmaps(spark: SparkSession, table: str, changes: DataFrame, rejects_table: str | None = None) -> DataFrame:
+    """Merge a change log into a stored bitmap table as its next version.
 
-    The stored table is read, the changes applied, and the result written to
-    ``out_path`` (a new version; reading and overwriting one path in the same
-    job is not possible). Words that become zero are not written; ignored
-    change rows go to ``rejects_path``.
+    The current version is read, the changes applied per segment and word,
+    and the result written as a new version of the same table, so words that
+    become zero simply are not in it. Ignored change rows go to a new version
+    of ``rejects_table``.
     """
-    stored = spark.read.parquet(stored_path)
-    merged = B.apply_changes(stored, changes, "segment")
-    write_bitmaps(merged, out_path)
-    if rejects_path:
-        B.rejected_changes(changes, "segment").write.mode("overwrite").parquet(rejects_path)
-    return spark.read.parquet(out_path)
+    merged = B.apply_changes(read_bitmaps(spark, table), changes, "segment")
+    write_bitmaps(merged, table)
+    if rejects_table:
+        write_version(B.rejected_changes(changes, "segment"), rejects_table)
+    return read_bitmaps(spark, table)
 
 
 def list_set_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def chunk_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_chunks(chunks: DataFrame, path: str) -> None:
-    chunks.write.mode("overwrite").parquet(path)
+    chunks.write.mode("errorifexists").parquet(path)
 
 
 def reassemble_payload_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +24,10 @@ def reassemble_payload_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_reassembled(result: DataFrame, complete_path: str, incomplete_path: str) -> None:
     """Complete payloads to one table, ids of incomplete transfers to another."""
-    result.where("complete").select("payload_id", "n_chunks", "payload").write.mode("overwrite").parquet(complete_path)
-    result.where(~F.col("complete")).select("payload_id", "n_received").write.mode("overwrite").parquet(incomplete_path)
+    result.where("complete").select("payload_id", "n_chunks", "payload").write.mode("errorifexists").parquet(
+        complete_path)
+    result.where(~F.col("complete")).select("payload_id", "n_received").write.mode("errorifexists").parquet(
+        incomplete_path)
 
 
 def transfer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,9 +179,12 @@ def test_jobs_match_duckdb(spark, data_root, scale, job, sql):
 
 
 def test_upsert_writes_new_version(spark, small_dir, tmp_path):
-    stored = str(tmp_path / "v1")
+    from tabsift.operators.stores import read_latest
+    stored = str(tmp_path / "bitmaps")
     S.write_bitmaps(S.segment_bitmaps(spark, small_dir), stored)
+    assert rows(S.read_bitmaps(spark, stored)) == rows(S.segment_bitmaps(spark, small_dir))
     changes = spark.read.parquet(os.path.join(small_dir, "segment_changes.parquet"))
-    out = S.upsert_bitmaps(spark, stored, changes, str(tmp_path / "v2"), str(tmp_path / "rejects"))
+    out = S.upsert_bitmaps(spark, stored, changes, str(tmp_path / "rejects"))
     assert rows(out) == rows(S.changed_segment_bitmaps(spark, small_dir))
-    assert spark.read.parquet(str(tmp_path / "rejects")).count() == S.rejected_segment_changes(spark, small_dir).count()
+    assert len([p for p in os.listdir(stored) if p.startswith("version=")]) == 2
+    assert read_latest(spark, str(tmp_path / "rejects")).count() == S.rejected_segment_changes(spark, small_dir).count()
