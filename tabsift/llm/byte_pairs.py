@@ -97,8 +97,8 @@ def encode_and_decode(docs: DataFrame, ranks: str) -> DataFrame:
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def run(texts: pa.Array) -> pa.Array:
         pairs, rows = load_byte_pairs(ranks), []
-        for at in range(0, len(texts), 64):
-            for ids in pairs.encode(texts.slice(at, 64).to_pylist()):
+        for at in range(0, len(texts), 256):
+            for ids in pairs.encode(texts.slice(at, 256).to_pylist()):
                 ids = ids.tolist()
                 rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(pairs.decode(ids)).hexdigest()))
         columns = list(zip(*rows, strict=True)) or [[], [], []]

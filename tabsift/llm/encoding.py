@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 
@@ -16,8 +17,8 @@ import numpy as np
 
 #: A white-space run (as Unicode defines it, without the separators \x1c-\x1f that Python adds) with what follows it.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
-#: Pieces remembered per worker (about 100 MB), and the longest piece worth remembering.
-_REMEMBERED, _LONGEST = 400_000, 64
+#: Pieces remembered per worker (about 200 MB), the longest piece worth remembering, and the texts encoded together.
+_REMEMBERED, _LONGEST, _TEXTS = 1_000_000, 64, 256
 
 
 class PieceEncoder:
@@ -29,13 +30,13 @@ class PieceEncoder:
     def __call__(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; NULL counts as empty."""
         out = []
-        for at in range(0, len(texts), 64):
+        for at in range(0, len(texts), _TEXTS):
             if len(self._known) > _REMEMBERED:
                 self._known.clear()
-            pieces = [_PIECE.findall(x or "") for x in texts[at : at + 64]]
+            pieces = [_PIECE.findall(x or "") for x in texts[at : at + _TEXTS]]
             new = list(set().union(*pieces).difference(self._known))
             for piece, ids in zip(new, self._encode(new) if new else (), strict=True):
-                self._known[piece] = np.array(ids, "<u4").tobytes()
+                self._known[piece] = array("I", ids).tobytes()
             out += [np.frombuffer(b"".join(map(self._known.__getitem__, x)), "<u4") for x in pieces]
             for piece in new:
                 if len(piece) > _LONGEST:

@@ -23,9 +23,9 @@ from tabsift.sources.tables import read_table
 #: Ids that a shard gathers before it is written.
 SHARD_IDS = 1 << 20
 #: A pair is replaced when it occurs so often, and another pass is made when the last saved this share of symbols.
-LEAST_COUNT, LEAST_SAVING = 8, 0.02
-#: Stands for a pair whose halves belong to two documents; it is never replaced.
-_ACROSS = np.uint64(2**64 - 1)
+LEAST_COUNT, LEAST_SAVING = 8, 0.05
+#: Pairs are counted in 2**21 counters; a rare pair that shares one with a frequent pair becomes a rule too, which costs space only.
+_COUNTER_BITS = 21
 
 
 @dataclass
@@ -67,14 +67,12 @@ def compress_documents(documents: list[np.ndarray]) -> Grammar:
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.ones(first, np.int64)
     while len(symbols) > 1:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        pairs[closes[:-1]] = _ACROSS
-        order = np.argsort(pairs)
-        ranked = pairs[order]
-        heads = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-        counts = np.diff(np.r_[heads, len(ranked)])
-        frequent = (counts >= LEAST_COUNT) & (ranked[heads] != _ACROSS)
+        slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
+        slot[closes[:-1]] = 1 << _COUNTER_BITS  # its halves belong to two documents
+        counts = np.bincount(slot, minlength=(1 << _COUNTER_BITS) + 1)
+        counts[(counts < LEAST_COUNT) | (np.arange(len(counts)) == 1 << _COUNTER_BITS)] = 0
         weight = np.zeros(len(pairs) + 2, np.int64)
-        weight[order + 1] = np.repeat(np.where(frequent, counts, 0), counts)
+        weight[1:-1] = counts[slot]
         chosen = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
         if len(chosen) < LEAST_SAVING * len(symbols):
             break
@@ -115,8 +113,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         encode, end = tokenizer_encoder(tokenizer), np.array([end_id], np.uint32)
         before, held, ids, documents, part = 0, 0, [], [], None
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                some = batch.slice(at, 64)
+            for at in range(0, len(batch), 256):
+                some = batch.slice(at, 256)
                 part = some["part"][0].as_py()
                 new = [np.r_[x, end] for x in encode(some["text"].to_pylist())]
                 ids += some["doc_id"].to_pylist()
