@@ -61,20 +61,24 @@ class BytePairs:
             k = width + i
             tree[k] = value
             while k > 1:
+                other = tree[k ^ 1]
+                value = value if value < other else other
                 k >>= 1
-                a, b = tree[2 * k], tree[2 * k + 1]
-                tree[k] = a if a < b else b
+                if tree[k] == value:
+                    return  # nothing changes further up
+                tree[k] = value
 
-        while tree[1] != none:
-            i = tree[1] % width
+        while (least := tree[1]) != none:
+            i = least & (width - 1)
             j = after[i]
             end = after[j]
             after[i], before[end] = end, i
             put(j, none)
-            for left, stop in ((i, after[end] if end < n else 0), (before[i], end)):
-                if left >= 0:
-                    r = rank(part[left:stop]) if stop else None
-                    put(left, none if r is None else r * width + left)
+            r = rank(part[i : after[end]]) if end < n else None
+            put(i, none if r is None else r * width + i)
+            if i:
+                r = rank(part[before[i] : end])
+                put(before[i], none if r is None else r * width + before[i])
         ids, i = [], 0
         while i < n:
             ids.append(self.ranks[part[i : after[i]]])

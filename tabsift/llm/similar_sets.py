@@ -12,6 +12,7 @@ links that span its linked documents, from which components follow.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,19 +64,19 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
         if counts.any():
             slices = counts.reshape(COUNTER_SLICES, -1)
             yield pa.RecordBatch.from_pydict({"slice": pa.array(range(COUNTER_SLICES), pa.int32()),
-                                              "counts": pa.array([x.tobytes() for x in slices], pa.binary())})
+                                              "counts": pa.array([zlib.compress(x, 1) for x in slices], pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), np.int64) for x in table["counts"])
-        return pa.table({"slice": table["slice"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        total = sum(np.frombuffer(zlib.decompress(x.as_buffer()), np.int64) for x in table["counts"])
+        return pa.table({"slice": table["slice"][:1], "counts": pa.array([zlib.compress(total, 1)], pa.binary())})
 
-    partial = docs.select("text").mapInArrow(count, "slice int, counts binary").withColumn("some", F.spark_partition_id() % 256)
+    partial = docs.select("text").mapInArrow(count, "slice int, counts binary").withColumn("some", F.spark_partition_id() % 32)
     for keys in (["slice", "some"], ["slice"]):
         partial = partial.groupBy(*keys).applyInArrow(add, "slice int, counts binary")
         partial = partial.withColumn("some", F.lit(0))
     total = np.zeros((COUNTER_SLICES, COUNTERS // COUNTER_SLICES), np.int64)
     for row in partial.collect():
-        total[row["slice"]] += np.frombuffer(row["counts"], np.int64)
+        total[row["slice"]] += np.frombuffer(zlib.decompress(row["counts"]), np.int64)
     return total.ravel()
 
 
