@@ -99,7 +99,7 @@ def close_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     distinct = usable.groupBy(*same).agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
     distinct = distinct.withColumn("width", F.size("embedding"))
     path = scratch_path(spark, "vectors")
-    distinct.write.partitionBy("width").parquet(path)
+    distinct.write.parquet(path)
     distinct = spark.read.parquet(path)
 
     radius = math.sqrt(2 - 2 * least_cosine)

@@ -67,7 +67,7 @@ def exact_copies(docs: DataFrame, key: Column | None = None) -> DataFrame:
     path = scratch_path(spark, "hash-index")
     write_hash_index(texts, path)
 
-    index = spark.read.parquet(path)
+    index = spark.read.schema("doc_id long, key long, text_sha256 string, bucket string").parquet(path)  # an empty table leaves no files
     chains = index.groupBy("bucket", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     pages = scratch_path(spark, "chained-texts")
     texts.join(chains, "key", "left_semi").select("doc_id", "text").write.parquet(pages)

@@ -73,7 +73,11 @@ def compress_documents(documents: list[np.ndarray]) -> Grammar:
         counts[(counts < LEAST_COUNT) | (np.arange(len(counts)) == 1 << _COUNTER_BITS)] = 0
         weight = np.zeros(len(pairs) + 2, np.int64)
         weight[1:-1] = counts[slot]
-        chosen = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
+        # along equally frequent neighbours, as in a run of one id, every other pair is replaced
+        places = np.arange(len(weight))
+        since = places - np.maximum.accumulate(np.where(np.r_[True, weight[1:] != weight[:-1]], places, 0))
+        order = 2 * weight + (since % 2 == 0)
+        chosen = np.flatnonzero((weight[1:-1] > 0) & (order[1:-1] > order[:-2]) & (order[1:-1] > order[2:]))
         if len(chosen) < LEAST_SAVING * len(symbols):
             break
         used, symbol = np.unique(pairs[chosen], return_inverse=True)

@@ -107,7 +107,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = MOST_SAM
     some = lambda ids: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     chosen = some(labels.where("good")).unionByName(some(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.lit(False).alias("good"))))
     sample = _features(docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")).toArrow()
-    features = np.array(sample["features"].to_pylist(), np.float64).reshape(len(sample), -1)
+    features = np.array(sample["features"].to_pylist(), np.float64).reshape(-1, len(_MARKS) + 4)
     good = np.array(sample["good"].to_pylist(), bool)
     if not good.any() or good.all():
         return QualityModel(np.zeros(len(_MARKS) + 4), np.ones(len(_MARKS) + 4), np.zeros(len(_MARKS) + 5))
