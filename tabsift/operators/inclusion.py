@@ -126,7 +126,7 @@ def table_cells(tables: dict[str, DataFrame], numbers: dict, k: int, nulls: str
     for table, df in tables.items():
         df = spread_small_input(df)
         structs = [
-            F.struct(text_form(F.col(f"`{f.name}`"), f.dataType, nulls).alias("value"),
+            F.struct(text_form(F.col(f"`{f.name.replace('`', '``')}`"), f.dataType, nulls).alias("value"),
                      *one_hot_literal(numbers[(table, f.name)], k))
             for f in df.schema.fields
         ]

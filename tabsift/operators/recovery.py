@@ -60,18 +60,22 @@ def records(parsed: DataFrame, key: list[str] | None = None) -> DataFrame:
                       F.size("hints").alias("n_hints"), pre.alias("pre_status"))
 
 
-def resolve_hints(recs: DataFrame, max_candidates: float = MAX_CANDIDATES, key: list[str] | None = None,
+def resolve_hints(recs: DataFrame, max_candidates: float | None = None, key: list[str] | None = None,
                   lookup: DataFrame | None = None) -> DataFrame:
     """Per record: letters its hints exclude and the residual alphabet.
 
-    Takes records with a NULL ``pre_status`` (others pass through with NULL
-    results). Adds ``excluded``, ``residual``, ``n_resolved`` and
+    Takes records with a NULL ``pre_status``; others pass through with NULL
+    results, and so do records whose hints would need a search over more than
+    ``max_candidates`` orderings, if that is given. Without hints the whole
+    alphabet is residual, whatever its size. Adds ``excluded``, ``residual``, ``n_resolved`` and
     ``complete``. ``lookup`` may supply stored hint digests
     (``alphabet, omitted, digest``); otherwise they are generated for the
     alphabets that have hints.
     """
     key = key or ["dump", "id"]
-    active = recs.where(F.col("pre_status").isNull() & (factorial(F.length("alpha")) <= float(max_candidates)))
+    max_candidates = float("inf") if max_candidates is None else max_candidates
+    affordable = (F.col("n_hints") == 0) | (factorial(F.length("alpha")) <= F.lit(float(max_candidates)))
+    active = recs.where(F.col("pre_status").isNull() & affordable)
     hints = active.select(*key, "alpha", F.posexplode("hints").alias("hint_pos", "hint"))
     wanted = hints.select("alpha", "hint").distinct()
     if lookup is None:

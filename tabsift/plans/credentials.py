@@ -59,8 +59,11 @@ def write_audit(spark: SparkSession, data_dir: str, results_path: str, quarantin
     write_table(quarantine_dump_lines(spark, data_dir), quarantine_path)
 
 
-def hint_exclusions(spark: SparkSession, data_dir: str, max_candidates: float = R.MAX_CANDIDATES) -> DataFrame:
-    """Letters excluded by each record's hints and the residual alphabet."""
+def hint_exclusions(spark: SparkSession, data_dir: str, max_candidates: float | None = None) -> DataFrame:
+    """Letters excluded by each record's hints and the residual alphabet.
+
+    Every record is resolved unless ``max_candidates`` limits the search.
+    """
     recs = R.records(parse_dump_records(spark, data_dir))
     kept = recs.where(F.col("alphabet").isNotNull() & ~F.col("pre_status").eqNullSafe("conflict"))
     kept = kept.withColumn("pre_status", F.lit(None).cast("string"))

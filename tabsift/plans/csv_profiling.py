@@ -56,20 +56,22 @@ class FolderColumns:
         files = delimited.file_tables(sources)
         fields = files.select("file_id", "folder", "file_name", F.posexplode("header").alias("pos", "header_name"))
         fields = fields.withColumn("name", _column_name(F.col("file_name"), F.col("header_name"), qualify))
-        names = fields.groupBy("folder", "name").agg(F.min(_table_name(F.col("file_name"))).alias("table"))
+        # A file name and a header may both hold dots: the joined name alone could mean two columns.
+        fields = fields.withColumn("key", F.concat_ws("\0", "file_name", "header_name") if qualify else F.col("name"))
+        names = fields.groupBy("folder", "name", "key").agg(F.min(_table_name(F.col("file_name"))).alias("table"))
         self.catalogue = numbered_catalogue(names)
         self.classes = width_classes(self.catalogue)
 
-        numbered = fields.join(self.catalogue.select("folder", "name", "idx", "k"), ["folder", "name"])
+        numbered = fields.join(self.catalogue.select("folder", "key", "idx", "k"), ["folder", "key"])
         col_map = numbered.groupBy("file_id").agg(
             F.transform(F.array_sort(F.collect_list(F.struct("pos", "idx"))), lambda s: s["idx"]).alias("col_map"),
             F.max("k").alias("k"))
         lines = files.join(col_map, "file_id").select(
-            "folder", "k", "n_header", "col_map", F.explode("data").alias("line"))
-        tokens = delimited.tokens(F.col("line")["text"])
+            "folder", "k", "n_header", "col_map", F.explode("data").alias("line")).select(
+            "folder", "k", "n_header", "col_map", delimited.tokens(F.col("line")["text"]).alias("fields"))
         per_field = F.transform(F.sequence(F.lit(0), F.greatest(F.col("n_header") - 1, F.lit(0))),
                                 lambda i: F.struct(F.get(F.col("col_map"), i).alias("idx"),
-                                                   F.get(tokens, i).alias("token")))
+                                                   F.get(F.col("fields"), i).alias("token")))
         raw = lines.where(F.col("n_header") > 0).select("folder", "k", F.inline(per_field))
         text = delimited.unquote(F.col("token"))
         value = F.when(text != "", text)
@@ -111,12 +113,12 @@ class FolderColumns:
 
 
 def numbered_catalogue(names: DataFrame) -> DataFrame:
-    """Number the distinct ``folder, name`` rows per folder and add the folder's width class.
+    """Number the distinct ``folder, name, key`` rows per folder and add the folder's width class.
 
     Both windows run over one folder's column names, a set as small as its
     schemas.
     """
-    numbered = names.withColumn("idx", (F.dense_rank().over(Window.partitionBy("folder").orderBy("name")) - 1)
+    numbered = names.withColumn("idx", (F.dense_rank().over(Window.partitionBy("folder").orderBy("name", "key")) - 1)
                                 .cast("int"))
     width = F.max("idx").over(Window.partitionBy("folder")) + 1
     return numbered.withColumn("k", F.ceil(width / WORD_BITS).cast("int"))
@@ -286,7 +288,7 @@ def csv_approximate_inds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_cell_inds(cells: DataFrame) -> DataFrame:
     """Inclusion dependencies from ``folder, name, value`` cells (values already final text)."""
-    catalogue = numbered_catalogue(cells.select("folder", "name").distinct())
+    catalogue = numbered_catalogue(cells.select("folder", "name", F.col("name").alias("key")).distinct())
     numbered = cells.join(catalogue.select("folder", "name", "idx", "k"), ["folder", "name"]).select(
         "folder", "k", "idx", "value")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabsift.operators import bitmaps as B
 from tabsift.operators.stores import read_latest, write_version
+from tabsift.session import stored
 from tabsift.sources.tables import read_table
 
 #: Seek capacity: positions below 2**39 can be clear bits.
@@ -48,14 +49,13 @@ def probe_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_segment_pairs(spark: SparkSession, data_dir: str, a: str = COMBINE_A, b: str = COMBINE_B) -> DataFrame:
     """``and``, ``or``, ``xor`` and ``and_not`` of two segments, one row per non-zero word."""
-    bm = segment_bitmaps(spark, data_dir)
-    left = bm.where(F.col("segment") == a)
-    right = bm.where(F.col("segment") == b)
-    parts = [B.combine(left, right, op).select(F.lit(op).alias("op"), "word_idx", "word") for op in COMBINE_OPS]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    words = segment_bitmaps(spark, data_dir).where(F.col("segment").isin(a, b)).groupBy("word_idx").agg(
+        *(F.coalesce(F.bit_or(F.when(F.col("segment") == s, F.col("word"))), F.lit(0).cast("long")).alias(side)
+          for s, side in ((a, "a"), (b, "b"))))
+    left, right = F.col("a"), F.col("b")
+    combined = (left.bitwiseAND(right), left.bitwiseOR(right), left.bitwiseXOR(right), left.bitwiseAND(F.bitwise_not(right)))
+    rows = F.array(*(F.struct(F.lit(op).alias("op"), "word_idx", word.alias("word")) for op, word in zip(COMBINE_OPS, combined, strict=True)))
+    return words.select(F.inline(rows)).where("word != 0")
 
 
 def compare_segments(spark: SparkSession, data_dir: str, segments=LARGE_SEGMENTS) -> DataFrame:
@@ -72,7 +72,7 @@ def segment_bitmap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seek_nearest_bits(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = read_table(spark, data_dir, "membership_probes")
-    return B.seek(segment_bitmaps(spark, data_dir), "segment", probes, SEEK_CAPACITY)
+    return B.seek(stored(segment_bitmaps(spark, data_dir), "segment-bitmaps"), "segment", probes, SEEK_CAPACITY)
 
 
 def segment_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:

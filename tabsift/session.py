@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "tabsift",
@@ -37,14 +37,18 @@ def build_session(master: str = "local[*]", app_name: str = "tabsift",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is ``spark.checkpoint.dir`` as the cluster sets it. Only
-    when nothing is configured (a local run or a test) is a fresh folder under
-    the system temporary directory taken and recorded in the session.
+    On a cluster this is ``spark.checkpoint.dir`` as the cluster sets it; without
+    it a ``RuntimeError`` is raised, since executors don't share local folders.
+    Only a local session (one process) takes a fresh folder under the system's
+    temporary directory and records it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tabsift-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -58,3 +62,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if "://" in root:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table to a new folder below the checkpoint root and return what is read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

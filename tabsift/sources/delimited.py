@@ -12,7 +12,7 @@ are empty and extra ones are dropped, but field counts are kept so that ragged
 lines can be quarantined.
 
 Parsing stays in the JVM: lines come from ``split``, fields from one
-``regexp_extract_all`` whose pattern matches one field at each field start.
+``regexp_extract_all`` whose pattern matches one field after each separator.
 A file is parsed inside the task that reads its row, so nothing is shuffled
 until a job aggregates.
 """
@@ -22,19 +22,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: One field at each field start: a quoted field (escapes allowed, closing
-#: quote optional) or a run of non-separator characters.
-FIELD_PATTERN = r'(?<=^|;)("(?:[^"\\]|\\.)*"?[^;]*|[^;]*)'
+#: One field after each separator: a quoted field (escapes allowed, closing
+#: quote optional) or a run of non-separator characters. All repetitions are
+#: possessive: the regex engine neither recurses nor backtracks, so fields may
+#: be of any length.
+FIELD_PATTERN = r';("[^"\\]*+(?:\\.[^"\\]*+)*+"?[^;]*+|[^;]*+)'
 
 #: The same, dropping white space that leads a field.
-FIELD_PATTERN_TRIM_LEADING = r'(?<=^|;)[ \t]*("(?:[^"\\]|\\.)*"?[^;]*|[^;]*)'
+FIELD_PATTERN_TRIM_LEADING = r';[ \t]*+("[^"\\]*+(?:\\.[^"\\]*+)*+"?[^;]*+|[^;]*+)'
 
-_QUOTED_BODY = r'^"((?:[^"\\]|\\.)*)'
+_QUOTED_BODY = r'^"([^"\\]*+(?:\\.[^"\\]*+)*+)'
 
 
 def tokens(line: Column, pattern: str = FIELD_PATTERN) -> Column:
     """Raw field tokens of a line (quotes still on)."""
-    return F.regexp_extract_all(line, F.lit(pattern), 1)
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(pattern), 1)
 
 
 def is_quoted(token: Column) -> Column:

@@ -187,3 +187,10 @@ def test_candidate_store_appends_only_new_alphabets(spark, tmp_path):
     assert len(got) == 6 + 24 + 120 and len(committed_batches(spark, store)) == 2
     assert [r for r in got if r[0] != "ABCDE"] == before
     assert {r[0] for r in got} == {"ABC", "ABCD", "ABCDE"}
+
+
+def test_large_alphabet_without_hints_needs_no_search(spark):
+    parsed = spark.createDataFrame([("d", 2, 1, "n", "abcdefghijklm", 3, "0" * 64, [])],
+                                   "dump string, line_no int, id int, name string, alphabet string, length int, digest string, hints array<string>")
+    found = R.resolve_hints(R.records(parsed)).first()
+    assert (found.excluded, found.residual, found.n_resolved, found.complete) == ("", "abcdefghijklm", 0, True)

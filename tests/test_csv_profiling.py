@@ -16,8 +16,8 @@ SCHEMA = "file_id long, folder string, file_name string, content string"
 # Made-up files for the test: quoting, escapes, CRLF, blank lines, an
 # unclosed quote, a ragged row, a repeated column name and non-table files.
 HANDMADE = [
-    (1, "f1", "nation.csv", 't_a;t_p;n\nThriller;4;"MJ\nThriller;5;EvH\n'),
-    (2, "f1", "region.csv", "a;p;t\r\nThriller;4;Thriller\r\n\r\nThriller;5;Beat it\r\n"),
+    (1, "f1", "stops.csv", 'town;wharf;owner\nHarbour;7;"Lee\nHarbour;8;Ono\n'),
+    (2, "f1", "lines.csv", "city;dock;title\r\nHarbour;7;Harbour\r\n\r\nHarbour;8;Night bus\r\n"),
     (3, "f1", "README.txt", "not a table; really\n"),
     (4, "f1", "LEGACY.CSV", "a;b\n1;2\n"),
     (5, "f1", "empty.csv", ""),
@@ -56,8 +56,8 @@ def test_handmade_inds(spark):
         for qualify in (False, True):
             got = rows(C.folder_inds(src, nulls, qualify))
             assert got == sorted(set(ref.inds(HANDMADE, nulls, qualify)), key=repr), (nulls, qualify)
-    expected_f1 = {("f1", "a", "t"), ("f1", "a", "t_a"), ("f1", "p", "t_p"), ("f1", "t_a", "a"),
-                   ("f1", "t_a", "t"), ("f1", "t_p", "p")}
+    expected_f1 = {("f1", "city", "title"), ("f1", "city", "town"), ("f1", "dock", "wharf"), ("f1", "town", "city"),
+                   ("f1", "town", "title"), ("f1", "wharf", "dock")}
     assert {r for r in rows(C.folder_inds(src)) if r[0] == "f1"} == expected_f1
 
 
@@ -109,7 +109,7 @@ def test_folder_reports_written(spark, tmp_path):
     out = str(tmp_path / "reports")
     C.write_folder_reports(C.folder_inds(handmade(spark)), out)
     back = spark.read.text(out).where("folder = 'f1'").collect()
-    assert sorted(r.value for r in back) == ["a < t, t_a", "p < t_p", "t_a < a, t", "t_p < p"]
+    assert sorted(r.value for r in back) == ["city < title, town", "dock < wharf", "town < city, title", "wharf < dock"]
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
@@ -118,3 +118,19 @@ def test_column_profile_matches_python(spark, data_root, scale):
     local = [tuple(r) for r in C.read_sources(spark, d).select("file_id", "folder", "file_name", "content").collect()]
     assert rows(C.csv_column_profile(spark, d)) == sorted(ref.column_profile(local), key=repr)
     assert rows(C.folder_column_profile(handmade(spark))) == sorted(ref.column_profile(HANDMADE), key=repr)
+
+
+def test_long_quoted_fields_and_unclosed_quotes(spark):
+    # made-up lines: a very long quoted field, many escaped quotes, and a quote that is never closed
+    long, escaped = "x;" * 150_000, '\\"' * 3_000
+    lines = [f'1;"{long}";2', f'"{escaped}";z', '1;"abc;']
+    df = spark.createDataFrame([(x,) for x in lines], "l string")
+    for pattern in (delimited.FIELD_PATTERN, delimited.FIELD_PATTERN_TRIM_LEADING):
+        got = [r.t for r in df.select(F.transform(delimited.tokens(df.l, pattern), delimited.unquote).alias("t")).collect()]
+        assert got == [["1", long, "2"], ['"' * 3_000, "z"], ["1", "abc;"]]
+
+
+def test_dots_in_file_and_column_names_keep_columns_apart(spark):
+    files = [(1, "f", "a.b.csv", "c\n1\n2\n"), (2, "f", "a.csv", "b.c\n1\n2\n3\n")]
+    pairs = C.folder_fk_candidates(spark.createDataFrame(files, SCHEMA))
+    assert rows(pairs) == [("f", "a.b.c", "a.b.c", 2)]

@@ -14,16 +14,16 @@ def write(path, text):
 
 
 def test_folder_of_csv_files(spark, tmp_path):
-    write(tmp_path / "tpch_nation.csv", 't_a;t_p;n\nThriller;4;"MJ\nThriller;5;EvH\n')
-    write(tmp_path / "tpch_region.csv", "a;p;t\nThriller;4;Thriller\nThriller;5;Beat it\n")
+    write(tmp_path / "city_stops.csv", 'town;wharf;owner\nHarbour;7;"Lee\nHarbour;8;Ono\n')
+    write(tmp_path / "city_lines.csv", "city;dock;title\nHarbour;7;Harbour\nHarbour;8;Night bus\n")
     write(tmp_path / "notes.txt", "a;b\n1;2\n")
     write(tmp_path / "UPPER.CSV", "a;b\n1;2\n")
     (tmp_path / "sub").mkdir()
     write(tmp_path / "sub" / "inner.csv", "z\n1\n")
     tables = delimited.read_csv_tables(spark, str(tmp_path))
-    assert sorted(tables) == ["tpch_nation", "tpch_region"]
+    assert sorted(tables) == ["city_lines", "city_stops"]
     lines = sorted(r.line for r in report_lines(discover_inds(tables)).collect())
-    assert lines == ["a < t, t_a", "p < t_p", "t_a < a, t", "t_p < p"]
+    assert lines == ["city < title, town", "dock < wharf", "town < city, title", "wharf < dock"]
 
 
 def test_empty_folder_is_rejected(spark, tmp_path):

@@ -28,13 +28,13 @@ def brute_force(tables: dict[str, list[dict]], nulls="literal", qualify=False):
 
 
 def test_tiny_tables_and_report(spark):
-    nation = [{"t_a": "Thriller", "t_p": "4", "n": "MJ"}, {"t_a": "Thriller", "t_p": "5", "n": "EvH"}]
-    region = [{"a": "Thriller", "p": "4", "t": "Thriller"}, {"a": "Thriller", "p": "5", "t": "Beat it"}]
-    tables = {"nation": spark.createDataFrame(nation), "region": spark.createDataFrame(region)}
+    stops = [{"town": "Harbour", "wharf": "7", "owner": "Lee"}, {"town": "Harbour", "wharf": "8", "owner": "Ono"}]
+    lines = [{"city": "Harbour", "dock": "7", "title": "Harbour"}, {"city": "Harbour", "dock": "8", "title": "Night bus"}]
+    tables = {"stops": spark.createDataFrame(stops), "lines": spark.createDataFrame(lines)}
     got = rows(discover_inds(tables))
-    assert got == brute_force({"nation": nation, "region": region})
+    assert got == brute_force({"stops": stops, "lines": lines})
     lines = sorted(r.line for r in report_lines(discover_inds(tables)).collect())
-    assert lines == ["a < t, t_a", "p < t_p", "t_a < a, t", "t_p < p"]
+    assert lines == ["city < title, town", "dock < wharf", "town < city, title", "wharf < dock"]
 
 
 def test_nulls_text_forms_and_qualify(spark):

@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from conftest import rows
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tabsift.plans import breaches, credentials, csv_profiling, profiling, segments, transfers
 
@@ -44,10 +47,19 @@ def test_no_python_and_no_single_partition(spark, small_dir, job):
     assert "== Physical Plan ==" in plan
     for node in PYTHON_NODES:
         assert node not in plan, node
-    for line in plan.splitlines():
-        if "SinglePartition" in line:
-            # Only the final step of a global aggregate (one row) may gather.
-            assert "Exchange SinglePartition" in line and "ENSURE_REQUIREMENTS" in line, line
+    assert not gathered_windows(plan)
+
+
+def gathered_windows(plan: str) -> list[str]:
+    """Window nodes that read all rows in one partition (a global aggregate's last step may do so)."""
+    lines = [re.sub(r"^[\s:+*()\d-]*", "", x) for x in plan.splitlines()]
+    below = lambda i: next((x for x in lines[i + 1 :] if not x.startswith(("Sort", "Project", "Window"))), "")
+    return [x for i, x in enumerate(lines) if x.startswith("Window") and "SinglePartition" in below(i)]
+
+
+def test_a_window_over_all_rows_is_noticed(spark):
+    numbered = spark.range(10).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert gathered_windows(physical_plan(numbered))
 
 
 @pytest.mark.parametrize("job", [profiling.order_table_inds, segments.seek_nearest_bits,
