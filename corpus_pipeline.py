@@ -44,7 +44,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place the token ids of all remaining texts in training sequences of 2048 ids."""
-    return pack_documents(docs, vocabulary_file("word_bpe_49k.json"))
+    return pack_documents(docs, vocabulary_file("word_bpe_49k.json"), remembered=200_000)  # workers serve the other stages too
 
 
 STAGES = [

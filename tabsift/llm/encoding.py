@@ -17,21 +17,23 @@ import numpy as np
 
 #: A white-space run (as Unicode defines it, without the separators \x1c-\x1f that Python adds) with what follows it.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
-#: Pieces remembered per worker (about 200 MB), the longest piece worth remembering, and the texts encoded together.
-_REMEMBERED, _LONGEST, _TEXTS = 1_000_000, 64, 256
+#: Pieces that a worker remembers unless told otherwise (about 200 MB).
+REMEMBERED = 1_000_000
+#: The longest piece worth remembering, and the texts encoded together.
+_LONGEST, _TEXTS = 64, 256
 
 
 class PieceEncoder:
     """Encode texts by pieces with ``encode(pieces) -> ids of each``; remembers a bounded number of pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._encode, self._known = encode, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], remembered: int = REMEMBERED):
+        self._encode, self._remembered, self._known = encode, remembered, {}
 
     def __call__(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; NULL counts as empty."""
         out = []
         for at in range(0, len(texts), _TEXTS):
-            if len(self._known) > _REMEMBERED:
+            if len(self._known) > self._remembered:
                 self._known.clear()
             pieces = [_PIECE.findall(x or "") for x in texts[at : at + _TEXTS]]
             new = list(set().union(*pieces).difference(self._known))
@@ -45,14 +47,14 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=4)
-def tokenizer_encoder(path: str) -> PieceEncoder:
+def tokenizer_encoder(path: str, remembered: int = REMEMBERED) -> PieceEncoder:
     """An encoder for a ``tokenizers`` JSON file; strings of special tokens in a text are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a worker has one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return PieceEncoder(lambda pieces: (x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
+    return PieceEncoder(lambda pieces: (x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)), remembered)
 
 
 def vocabulary_file(name: str) -> str:

@@ -25,14 +25,14 @@ _BASES = {"byte": 0x9E3779B97F4A7C13, "word": 0xC2B2AE3D27D4EB4B}
 _POWERS: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
 #: Bytes of text hashed at a time; bounds the arrays that one step needs.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def _powers(kind: str, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of a base and of its inverse, modulo 2**64."""
     known = _POWERS.get(kind)
     if known is None or len(known[0]) < n:
-        size, both = 1 << max(16, n.bit_length()), []
+        size, both = max(1 << 16, n * 5 // 4), []
         for base in (_BASES[kind], pow(_BASES[kind], -1, 2**64)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1

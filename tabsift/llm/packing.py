@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsift.llm.encoding import tokenizer_encoder, vocabulary_file
+from tabsift.llm.encoding import REMEMBERED, tokenizer_encoder, vocabulary_file
 from tabsift.session import scratch_path
 from tabsift.sources.tables import read_table
 
@@ -70,10 +70,10 @@ def match_lengths(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(runs, np.int64).reshape(-1, 5)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, remembered: int = REMEMBERED) -> DataFrame:
     """Encode every text, end it with ``end_id`` and cut it every ``capacity`` ids: ``doc_id, piece, start, length, ids_crc32``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = tokenizer_encoder(tokenizer), np.array([end_id], np.uint32)
+        encode, end = tokenizer_encoder(tokenizer, remembered), np.array([end_id], np.uint32)
         for batch in batches:
             ids, rows = batch.column(0).to_pylist(), []
             for doc, tokens in zip(ids, encode(batch.column(1).to_pylist()), strict=True):
@@ -90,17 +90,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     return docs.mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, remembered: int = REMEMBERED) -> DataFrame:
     """Pack the token ids of all documents into as few sequences of at most ``capacity`` as best fit finds.
 
     Reads ``doc_id`` and ``text`` alone. Only documents longer than a sequence are
     cut. Returns one row per piece: ``doc_id``, ``piece``, ``start``, ``length``,
     ``ids_crc32``, ``sequence_id`` and ``offset``. A NULL text is empty and packs
     its end id; rows with a NULL or repeated ``doc_id`` are packed like others.
+    ``remembered`` bounds the words that a worker keeps encoded, 200 bytes each.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "token-pieces")
-    token_pieces(docs, tokenizer, capacity).write.parquet(path)
+    token_pieces(docs, tokenizer, capacity, remembered=remembered).write.parquet(path)
     pieces = spark.read.parquet(path)
     by_length = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     runs = match_lengths(by_length, capacity)
