@@ -116,13 +116,8 @@ def find_spans(text: str, rules: list[tuple[Rule, re.Pattern]]) -> list[tuple[st
     return [(rule.kind, *m.span()) for rule, pattern in rules for m in pattern.finditer(text) if m.end(rule.group) - m.start(rule.group) >= rule.least]
 
 
-def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add ``secret_spans``, an array of ``(kind, start, end)`` in code points, to every row.
-
-    All other columns stay as they are (one named ``secret_spans`` is replaced).
-    Rows with a NULL or empty text have no spans. Spans are ordered by start, then
-    by the order of ``rules``. Rows need no key: a NULL or repeated ``doc_id`` does no harm.
-    """
+def _with_candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Add ``_applies``: for each rule, whether the text may match it; NULL where only rules without trigrams may."""
     queries = [trigram_query(r.pattern) for r in rules]
     trigrams = sorted({g for q in queries if q != _ANYTHING for grams in q for g in grams})
     if len(trigrams) > 62:
@@ -135,38 +130,49 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     tests = [F.lit(True) if q == _ANYTHING else F.coalesce(_holds(q, numbers, F.col("present")), F.lit(False)) for q in queries]
     # documents of equal text share their postings, so the text's hash is key enough
     candidates = present.select(F.col("row_key").alias("_row_key"), F.array(*tests).alias("_applies"))
-    always = [q == _ANYTHING for q in queries]
+    return docs.withColumn("_row_key", F.xxhash64("text")).join(candidates, "_row_key", "left").drop("_row_key")
+
+
+def _ordered_spans(texts: pa.Array, applies: pa.Array, rules: tuple[Rule, ...]) -> Iterator[tuple[str | None, list[tuple[str, int, int]]]]:
+    """Each text with the spans of the rules that may match it, by start, then by the order of ``rules``."""
+    compiled = [(r, re.compile(r.pattern, re.ASCII)) for r in rules]
+    order = {r.kind: k for k, r in enumerate(rules)}
+    always = [trigram_query(r.pattern) == _ANYTHING for r in rules]
+    for text, flags in zip(texts.to_pylist(), applies.to_pylist(), strict=True):
+        spans = find_spans(text or "", [x for x, f in zip(compiled, flags or always, strict=True) if f])
+        yield text, sorted(spans, key=lambda s: (s[1], order[s[0]]))
 
+
+def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Add ``secret_spans``, an array of ``(kind, start, end)`` in code points, to every row.
+
+    All other columns stay as they are (one named ``secret_spans`` is replaced).
+    Rows with a NULL or empty text have no spans. Spans are ordered by start, then
+    by the order of ``rules``. Rows need no key: a NULL or repeated ``doc_id`` does no harm.
+    """
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def verify(texts: pa.Array, applies: pa.Array) -> pa.Array:
-        compiled = [(r, re.compile(r.pattern, re.ASCII)) for r in rules]
-        order = {r.kind: k for k, r in enumerate(rules)}
-        out = []
-        for text, flags in zip(texts.to_pylist(), applies.to_pylist(), strict=True):
-            spans = find_spans(text or "", [x for x, f in zip(compiled, flags or always, strict=True) if f])
-            out.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in sorted(spans, key=lambda s: (s[1], order[s[0]]))])
-        return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
+        found = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans] for _, spans in _ordered_spans(texts, applies, rules)]
+        return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
-    joined = docs.withColumn("_row_key", F.xxhash64("text")).join(candidates, "_row_key", "left")
-    return joined.withColumn("secret_spans", verify(F.col("text").cast("string"), F.col("_applies"))).drop("_row_key", "_applies")
+    return _with_candidates(docs, rules).withColumn("secret_spans", verify(F.col("text").cast("string"), "_applies")).drop("_applies")
 
 
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Replace every secret in ``text`` by ``[secret]``; overlapping ones count as one. Columns stay as they are."""
     @F.arrow_udf("string")
-    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def mask(texts: pa.Array, applies: pa.Array) -> pa.Array:
         out = []
-        for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
+        for text, spans in _ordered_spans(texts, applies, rules):
             kept, at = [], 0
-            for span in found:
-                if span["start"] >= at:
-                    kept += [text[at : span["start"]], "[secret]"]
-                at = max(at, span["end"])
-            out.append("".join([*kept, text[at:]]) if found else text)
+            for _, start, end in spans:
+                if start >= at:
+                    kept += [text[at:start], "[secret]"]
+                at = max(at, end)
+            out.append("".join([*kept, text[at:]]) if spans else text)
         return pa.array(out, pa.string())
 
-    found = scan_secrets(docs, rules)
-    return found.withColumn("text", mask(F.col("text").cast("string"), "secret_spans")).select(*docs.columns)
+    return _with_candidates(docs, rules).withColumn("text", mask(F.col("text").cast("string"), "_applies")).select(*docs.columns)
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
