@@ -29,8 +29,8 @@ from tabsift.sources.tables import read_table
 COUNTERS, COUNTER_SLICES = 1 << 20, 16
 #: Bytes of prefix shingles that one index range takes.
 RANGE_BYTES = 12 << 20
-#: Documents of one candidate group that a verification task compares with as many others.
-BLOCK_DOCS = 1024
+#: Documents of one candidate group, and their shingles, that a verification task compares with as many others.
+BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 20
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -237,12 +237,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     # equal sets link with each other and with the same others: the smallest document stands for all
     firsts = sets.where("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"))
     distinct = sets.join(firsts.select(F.col("first").alias("doc_id"), F.col("digest").alias("of")), "doc_id").where("digest = of")
-    ranges = 1 + (distinct.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0) // RANGE_BYTES
+    ranges = 1 + (sets.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0) // RANGE_BYTES
     index = distinct.select("doc_id", "n_shingles", "prefix").mapInArrow(_index_rows(ranges), "place long, shingles binary, docs binary, sizes binary")
     groups = connected_components(index.groupBy("place").applyInArrow(_meetings(percent), "a long, b long"))
 
     # a large group is compared block by block, every two blocks in a task of their own
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"))
+    sizes = sets.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n"))
+    blocks = groups.join(sizes, "node").groupBy("component").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.col("node").alias("doc_id"), "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
