@@ -30,7 +30,7 @@ COUNTERS, COUNTER_SLICES = 1 << 20, 16
 #: Bytes of prefix shingles that one index range takes.
 RANGE_BYTES = 12 << 20
 #: Documents of one candidate group, and their shingles, that a verification task compares with as many others.
-BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 20
+BLOCK_DOCS, BLOCK_SHINGLES = 1024, 4 << 20
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -157,20 +157,23 @@ def spanning_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> li
     its two sets are not connected yet, so a group of copies costs one pass.
     """
     sizes = np.array([len(x) for x in sets])
-    shingles, flat, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(shingles), np.int64)
-    rank[np.argsort(held, kind="stable")] = np.arange(len(shingles))
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.lexsort((rank[flat], owner))
-    flat, starts = rank[flat][order], np.cumsum(sizes) - sizes  # each set from its rarest shingle in the group on
-    prefix = np.array([_prefix_length(int(n), percent) for n in sizes])
-    last = flat[starts + prefix - 1]
+    every = np.sort(np.concatenate(sets))
+    shared, held = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+    del every
+    shared = shared[np.argsort(held, kind="stable")]  # by rank: from rare to common in this group
+    by_hash = np.argsort(shared)
+    ranks = [np.sort(by_hash[np.searchsorted(shared, x[np.isin(x, shared)], sorter=by_hash)]) for x in sets]
+    flat, kept = np.concatenate(ranks), np.array([len(x) for x in ranks])
+    starts, alone = np.cumsum(kept) - kept, sizes - kept
+    # shingles that no other set holds are the rarest: they fill the prefix first and never match
+    whole = np.array([_prefix_length(int(n), percent) for n in sizes])
+    prefix = np.clip(whole - alone, 0, kept)
+    last = np.where(prefix > 0, flat[np.clip(starts + prefix - 1, 0, None)] if len(flat) else -1, -1)
     parts = np.zeros((len(sets), 16), np.int32)
-    np.add.at(parts, (owner, mix(flat.astype(np.uint64)).astype(np.int64) & 15), 1)
-    alone = _sums((held[np.argsort(held, kind="stable")] == 1)[flat].astype(np.int64), sizes)
+    np.add.at(parts, (np.repeat(np.arange(len(sets)), kept), mix(flat.astype(np.uint64)).astype(np.int64) & 15), 1)
 
     group, links, seen = np.arange(len(sets)), [], np.zeros(len(sets), bool)
-    marked = np.zeros(len(shingles), bool)
+    marked = np.zeros(len(shared), bool)
     for i in np.argsort(alone / sizes, kind="stable"):  # central sets first: they link to most others
         seen[i] = True
         other = (group != group[i]) & ~seen
@@ -179,20 +182,20 @@ def spanning_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> li
         needed = -(-percent * (sizes + sizes[i]) // (100 + percent))  # shared shingles that make a link
         other &= np.minimum(sizes, sizes[i]) >= needed  # length filter
         j = np.flatnonzero(other)
-        own = flat[starts[i] : starts[i] + sizes[i]]
+        own = flat[starts[i] : starts[i] + kept[i]]
         if len(j):
             marked[own[: prefix[i]]] = True
             common = _sums(marked[flat[_ragged(starts[j], prefix[j])]].astype(np.int64), prefix[j])
             marked[own[: prefix[i]]] = False
-            rest = np.where(last[j] <= last[i], sizes[j] - prefix[j], sizes[i] - prefix[i])
+            rest = np.where(last[j] <= last[i], sizes[j] - whole[j], sizes[i] - whole[i])
             j = j[(common > 0) & (common + rest >= needed[j])]  # positional filter
         if len(j):
             j = j[np.minimum(parts[i], parts[j]).sum(1) >= needed[j]]  # suffix filter, on sixteen parts of the sets
         if len(j):
             marked[own] = True
-            shared = _sums(marked[flat[_ragged(starts[j], sizes[j])]].astype(np.int64), sizes[j])
+            overlap = _sums(marked[flat[_ragged(starts[j], kept[j])]].astype(np.int64), kept[j])
             marked[own] = False
-            j = j[100 * shared >= percent * (sizes[j] + sizes[i] - shared)]
+            j = j[100 * overlap >= percent * (sizes[j] + sizes[i] - overlap)]
         if len(j):
             joined, at = np.unique(group[j], return_index=True)
             links += [(int(i), int(x)) for x in j[at]]
