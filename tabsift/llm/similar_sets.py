@@ -7,16 +7,21 @@ could be long enough for each other form candidate groups; inside a group each
 pair that may still change the result passes length, positional and suffix
 filters and is then verified once. Pairs never become rows: a group reports
 links that span its linked documents, from which components follow.
+
+How many documents hold a shingle is counted exactly, by ranges of hashes. An
+estimate would not do: with more data ever more shingles would seem common,
+prefixes would fill with shared passages, and candidate groups would merge.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +30,14 @@ from tabsift.llm.hashing import from_planes, mix, sequence_hash, text_slices, to
 from tabsift.session import scratch_path
 from tabsift.sources.tables import read_table
 
-#: Counters of the shingle frequency sketch (4 MB), and the slices in which tasks send them.
-COUNTERS, COUNTER_SLICES = 1 << 20, 16
+#: Bytes of text whose shingles one range of hashes counts, and the shingles that a task deals out together.
+RANGE_TEXT, BATCH_SHINGLES = 16 << 20, 2 << 20
+#: A shingle that so many documents of such a batch hold is sent once, with their number.
+COMMON = 64
+#: Stands for "many documents" where a shingle names its document in the batch.
+_MANY = 2**16 - 1
+_DEALT = ["place", "batch", "docs", "shingles", "counts", "about"]
+_DEALT_SQL = "place long, batch long, docs binary, shingles binary, counts binary, about binary"
 #: Bytes of prefix shingles that one index range takes.
 RANGE_BYTES = 12 << 20
 #: Documents of one candidate group, and their shingles, that a verification task compares with as many others.
@@ -46,59 +57,115 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]
             yield row + k, np.unique(own)
 
 
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(44)).astype(np.int64)
+def _prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
+    """A set of ``n`` that shares ``percent`` of itself has one shared shingle among so many, in any order."""
+    return n - -(-n * percent // 100) + 1
 
 
-def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """A fixed-size sketch of how many documents hold each shingle: one counter for each range of hashes.
+def _planes(values: np.ndarray) -> bytes:
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
 
-    It only orders shingles from rare to common. Any fixed order gives the same
-    links; this one keeps common passages out of the prefixes.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, hashes in shingle_sets(batch.column(0), width):
-                counts[_counter(hashes)] += 1
-        if counts.any():
-            slices = counts.reshape(COUNTER_SLICES, -1)
-            yield pa.RecordBatch.from_pydict({"slice": pa.array(range(COUNTER_SLICES), pa.int32()),
-                                              "counts": pa.array([zlib.compress(x, 1) for x in slices], pa.binary())})
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(zlib.decompress(x.as_buffer()), np.int64) for x in table["counts"])
-        return pa.table({"slice": table["slice"][:1], "counts": pa.array([zlib.compress(total, 1)], pa.binary())})
+def _unplaned(blobs: list[bytes], kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.concatenate([np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(width, -1).T).view(kind).ravel() for x in blobs])
 
-    partial = docs.select("text").mapInArrow(count, "slice int, counts binary").withColumn("some", F.spark_partition_id() % 32)
-    for keys in (["slice", "some"], ["slice"]):
-        partial = partial.groupBy(*keys).applyInArrow(add, "slice int, counts binary")
-        partial = partial.withColumn("some", F.lit(0))
-    total = np.zeros((COUNTER_SLICES, COUNTERS // COUNTER_SLICES), np.int64)
-    for row in partial.collect():
-        total[row["slice"]] += np.frombuffer(zlib.decompress(row["counts"]), np.int64)
-    return total.ravel()
 
+def _deal_shingles(ranges: int, width: int, batch_shingles: int, common_from: int):
+    """Deal the shingles of each batch of documents by hash range, and describe the batch in a row of its own.
 
-def _rare_first(hashes: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-    return hashes[np.lexsort((hashes, frequencies[_counter(hashes)]))]
+    Within its range a shingle is known by 32 bits: counts only order shingles,
+    and two that share a key merely share a count. What many documents of the
+    batch hold is sent once; the batch's own row remembers by which.
+    """
+    def deal(number: int, ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
+        sizes = np.array([len(x) for x in sets])
+        digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets]
+        label = pickle.dumps((TaskContext.get().partitionId(), number, ids, digests))
+        batch = int.from_bytes(hashlib.blake2b(label, digest_size=7).digest(), "big")
+        keys = np.concatenate(sets)
+        keys = ((((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)) << np.uint64(32)) | (keys & np.uint64(2**32 - 1))
+        order = np.argsort(keys, kind="stable")
+        keys, docs = keys[order], np.repeat(np.arange(len(sets)), sizes)[order].astype(np.uint16)
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+        held = np.diff(np.r_[starts, len(keys)])
+        common = held >= common_from
+        in_common = np.repeat(common, held)
+        about = (ids, sizes, digests, keys[starts[common]], held[common], docs[in_common])
+        counts = np.ones(len(keys), np.uint16)
+        docs[starts[common]], counts[starts[common]] = _MANY, held[common]
+        sent = ~in_common
+        sent[starts[common]] = True
+        keys, docs, counts = keys[sent], docs[sent], counts[sent]
+        place = (keys >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.r_[True, place[1:] != place[:-1], True]) if len(place) else np.zeros(1, np.int64)
+        spans = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        columns = ([_planes(x[s]) for s in spans] for x in (docs, keys.astype(np.uint32), counts))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([~batch, *place[cuts[:-1]].tolist()], pa.int64()), pa.array([batch] * (1 + len(spans)), pa.int64()),
+             *(pa.array([None, *x], pa.binary()) for x in columns), pa.array([pickle.dumps(about), *[None] * len(spans)], pa.binary())], _DEALT)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, total, ids, sets = 0, 0, [], []
+        for batch in batches:
+            own = batch.column(0).to_pylist()
+            for row, hashes in shingle_sets(batch.column(1), width):
+                ids.append(own[row])
+                sets.append(hashes)
+                total += len(hashes)
+                if total >= batch_shingles or len(sets) == _MANY:
+                    yield deal(number, ids, sets)
+                    number, total, ids, sets = number + 1, 0, [], []
+        if sets:
+            yield deal(number, ids, sets)
 
-def _prefix_length(n: int, percent: int) -> int:
-    """A set of ``n`` that shares ``percent`` of itself has one shared shingle among so many, in any order."""
-    return n - -(-n * percent // 100) + 1
+    return run
 
 
-def _describe_sets(frequencies, width: int, percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, digests, prefixes = [], [], []
-            for _, hashes in shingle_sets(batch.column(1), width):
-                sizes.append(len(hashes))
-                digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest() if len(hashes) else None)
-                prefixes.append(_rare_first(hashes, frequencies.value)[: _prefix_length(len(hashes), percent)].tobytes() if len(hashes) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(prefixes, pa.binary())],
-                                             ["doc_id", "n_shingles", "digest", "prefix"])
+def _count_range(table: pa.Table) -> pa.Table:
+    """Count in how many documents each shingle of one hash range is, and send those of two or more back to their batches."""
+    if table["place"][0].as_py() < 0:
+        return table  # describes a batch
+    docs, keys, counts = (_unplaned(table[c].to_pylist(), kind) for c, kind in (("docs", np.uint16), ("shingles", np.uint32), ("counts", np.uint16)))
+    row = np.repeat(np.arange(len(table)), [len(x) // 4 for x in table["shingles"].to_pylist()])
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0])
+    totals = np.add.reduceat(counts[order].astype(np.int64), starts)
+    found = np.empty(len(keys), np.int64)
+    found[order] = np.repeat(totals, np.diff(np.r_[starts, len(keys)]))
+    shared = found > 1
+    docs, keys, row, found = docs[shared], keys[shared], row[shared], np.minimum(found[shared], 2**16 - 1).astype(np.uint16)
+    cuts = np.searchsorted(row, np.arange(len(table) + 1))
+    columns = [pa.array([_planes(x[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for x in (docs, keys, found)]
+    return pa.table([table["place"], table["batch"], *columns, table["about"]], _DEALT)
+
+
+def _rare_prefixes(percent: int):
+    """Per document of a batch: its set's size and digest, and the prefix by which it can meet others.
+
+    Shingles that no other document has are the rarest. They fill the prefix
+    first and meet nobody, so only the shared ones after them are kept.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        described = np.array([x is not None for x in table["about"].to_pylist()])
+        ids, sizes, digests, common, held, holders = pickle.loads(table["about"].to_pylist()[int(np.argmax(described))])
+        prefixes = [None] * len(ids)
+        table = table.filter(pa.array(~described))
+        if len(table):
+            docs, keys, counts = (_unplaned(table[c].to_pylist(), kind) for c, kind in (("docs", np.uint16), ("shingles", np.uint32), ("counts", np.uint16)))
+            place = np.repeat(table["place"].to_numpy().astype(np.uint64), [len(x) // 4 for x in table["shingles"].to_pylist()])
+            keys = place << np.uint64(32) | keys
+            many = docs == _MANY
+            of_common = counts[many][np.argsort(keys[many])]  # every one of them comes back, here in the order of `common`
+            docs, keys, counts = np.r_[docs[~many], holders], np.r_[keys[~many], np.repeat(common, held)], np.r_[counts[~many], np.repeat(of_common, held)]
+            order = np.lexsort((keys, counts, docs))
+            docs, keys = docs[order], mix(keys[order])
+            shared = np.bincount(docs, minlength=len(ids))
+            taken = np.clip(_prefix_length(sizes, percent) - (sizes - shared), 0, shared)
+            first = np.cumsum(shared) - shared
+            prefixes = [keys[a : a + n].tobytes() if n else None for a, n in zip(first, taken, strict=True)]
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
+                         "digest": pa.array(digests, pa.binary()), "prefix": pa.array(prefixes, pa.binary())})
 
     return run
 
@@ -232,14 +299,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    frequencies = spark.sparkContext.broadcast(shingle_frequencies(docs, width))
     path = scratch_path(spark, "shingle-sets")
-    docs.mapInArrow(_describe_sets(frequencies, width, percent), "doc_id long, n_shingles long, digest binary, prefix binary").write.parquet(path)
+    ranges = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_TEXT
+    counted = docs.mapInArrow(_deal_shingles(ranges, width, BATCH_SHINGLES, COMMON), _DEALT_SQL).groupBy("place").applyInArrow(_count_range, _DEALT_SQL)
+    counted.groupBy("batch").applyInArrow(_rare_prefixes(percent), "doc_id long, n_shingles long, digest binary, prefix binary").write.parquet(path)
     sets = spark.read.parquet(path)
 
     # equal sets link with each other and with the same others: the smallest document stands for all
     firsts = sets.where("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"))
     distinct = sets.join(firsts.select(F.col("first").alias("doc_id"), F.col("digest").alias("of")), "doc_id").where("digest = of")
+    distinct = distinct.where("prefix IS NOT NULL")
     ranges = 1 + (sets.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0) // RANGE_BYTES
     index = distinct.select("doc_id", "n_shingles", "prefix").mapInArrow(_index_rows(ranges), "place long, shingles binary, docs binary, sizes binary")
     groups = connected_components(index.groupBy("place").applyInArrow(_meetings(percent), "a long, b long"))
