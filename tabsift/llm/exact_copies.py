@@ -70,13 +70,14 @@ def exact_copies(docs: DataFrame, key: Column | None = None) -> DataFrame:
     index = spark.read.schema("doc_id long, key long, text_sha256 string, bucket string").parquet(path)  # an empty table leaves no files
     chains = index.groupBy("bucket", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     pages = scratch_path(spark, "chained-texts")
-    texts.join(chains, "key", "left_semi").select("doc_id", "text").write.parquet(pages)
+    texts.join(chains, "key", "left_semi").select("doc_id", "key", "text").write.parquet(pages)
     chained = spark.read.parquet(pages)
 
     single = index.join(chains, "key", "left_anti").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
-    groups = chained.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    copies = chained.join(groups, "text").select(
+    groups = chained.groupBy("text").agg(F.min("key").alias("key"), F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # joined on the key as well, the groups are shuffled anew, and adaptive execution can split a group of very many copies
+    copies = chained.join(groups, ["key", "text"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.sha2("text", 256).alias("text_sha256"))
     return single.union(copies)
 
