@@ -63,7 +63,7 @@ def _prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
 
 def _unplaned(blobs: list[bytes], kind: type) -> np.ndarray:
