@@ -22,8 +22,8 @@ from tabsift.sources.tables import read_table
 
 #: Ids that a shard gathers before it is written.
 SHARD_IDS = 1 << 20
-#: A pair is replaced when it occurs so often, and another pass is made when the last saved this share of symbols.
-LEAST_COUNT, LEAST_SAVING = 8, 0.05
+#: A pair is replaced when it occurs so often; passes go on until none does.
+LEAST_COUNT = 8
 #: Pairs are counted in 2**21 counters; a rare pair that shares one with a frequent pair becomes a rule too, which costs space only.
 _COUNTER_BITS = 21
 
@@ -78,7 +78,7 @@ def compress_documents(documents: list[np.ndarray]) -> Grammar:
         since = places - np.maximum.accumulate(np.where(np.r_[True, weight[1:] != weight[:-1]], places, 0))
         order = 2 * weight + (since % 2 == 0)
         chosen = np.flatnonzero((weight[1:-1] > 0) & (order[1:-1] > order[:-2]) & (order[1:-1] > order[2:]))
-        if len(chosen) < LEAST_SAVING * len(symbols):
+        if not len(chosen):
             break
         used, symbol = np.unique(pairs[chosen], return_inverse=True)
         rule = np.stack([used >> np.uint64(32), used & np.uint64(2**32 - 1)], 1).astype(np.uint32)
