@@ -7,6 +7,8 @@ documents table. ``run`` applies them all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tabsift.llm.packing import pack_documents
 from tabsift.llm.quality import LEAST_SCORE, add_quality_score, held_out, train_quality_model
 from tabsift.llm.secret_scan import mask_secrets
 from tabsift.llm.similar_sets import similar_documents
-from tabsift.session import scratch_path
+from tabsift.session import scratch_path, stored
 from tabsift.sources.tables import read_table
 
 
@@ -26,15 +28,28 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return add_quality_score(docs, model, "_score").where(F.col("_score") >= LEAST_SCORE).select(*docs.columns)
 
 
+def _keep_one(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame], group: str, last: bool) -> DataFrame:
+    """Keep the row with the first or last ``doc_id`` of each group, preferring filled ones.
+
+    Rows are told apart by a key of their own, since a ``doc_id`` may be missing or repeated.
+    """
+    keyed = stored(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = find_groups(keyed.withColumn("doc_id", F.col("_key"))).select(F.col("doc_id").alias("_key"), F.col(group).alias("_group"))
+    groups = stored(groups.join(keyed.select("_key", "doc_id"), "_key"), "groups")
+    place = F.struct(F.col("doc_id").isNotNull() if last else F.col("doc_id").isNull(), "doc_id", "_key")
+    kept = groups.groupBy("_group").agg((F.max if last else F.min)(place)["_key"].alias("_kept"), F.count("*").alias("_size")).where("_size > 1")
+    dropped = groups.join(kept, "_group").where("_key != _kept").select("_key")
+    return keyed.join(dropped, "_key", "left_anti").select(*docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return docs.join(exact_copies(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return _keep_one(docs, exact_copies, "keep_id", last=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts."""
-    dropped = similar_documents(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return _keep_one(docs, similar_documents, "component_id", last=False)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,3 +29,15 @@ def test_stages(spark, tmp_path):
     assert kept[3].keys() == kept[2].keys()
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == kept[3].keys()
+
+
+def test_copies_with_missing_or_repeated_ids(spark, tmp_path):
+    words = [f"word{k}" for k in range(90)]
+    a, b, c, d = (" ".join(words[k : k + 20]) for k in (0, 20, 40, 60))
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    kept = lambda stage, rows: sorted(((r.doc_id, r.text) for r in stage(spark, table(rows), str(tmp_path)).collect()), key=str)
+    rows = [(1, a), (1, a), (None, b), (None, b), (3, c), (4, c), (3, d), (None, c)]
+    assert kept(corpus_pipeline.drop_exact_copies, rows) == sorted([(1, a), (None, b), (4, c), (3, d)], key=str)
+    near = [(1, a), (1, a + " end"), (None, b), (None, b + " end"), (3, c), (4, c + " end"), (4, d), (None, c)]
+    found = kept(corpus_pipeline.drop_near_copies, near)
+    assert len(found) == 4 and {(3, c), (4, d)} < set(found) and {i for i, _ in found} == {1, None, 3, 4}
