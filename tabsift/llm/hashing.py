@@ -10,6 +10,7 @@ word. Two different words or windows share a hash with a probability of about
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,30 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> t
     return _range_hashes(values, starts, ends, "byte"), np.searchsorted(starts, offsets)
 
 
+class Lines(NamedTuple):
+    """Lines of a slice: where each begins and ends, its text's index, and the hash and the code points of its key."""
+
+    begins: np.ndarray
+    ends: np.ndarray
+    text: np.ndarray
+    keys: np.ndarray
+    chars: np.ndarray
+
+
+def line_hashes(data: np.ndarray, offsets: np.ndarray) -> Lines:
+    """All lines of a slice; a line's key lacks the white space around it and has A-Z in lower case."""
+    breaks = np.flatnonzero(data == 10)
+    begins, ends = np.sort(np.r_[offsets[:-1], breaks + 1]), np.sort(np.r_[breaks, offsets[1:]])
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(breaks, offsets)) + 1)
+    solid = np.flatnonzero(_IN_WORD[data])
+    first, past = np.searchsorted(solid, begins), np.searchsorted(solid, ends)
+    starts, stops = begins.copy(), begins.copy()
+    filled = past > first
+    starts[filled], stops[filled] = solid[first[filled]], solid[past[filled] - 1] + 1
+    chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
+    return Lines(begins, ends, text, _range_hashes(_LOWER_VALUES[data], starts, stops, "byte"), chars[stops] - chars[starts])
+
+
 def window_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``width``-word window inside one text, and the text (its index) of each."""
     counts = np.maximum(np.diff(first) - width + 1, 0)
