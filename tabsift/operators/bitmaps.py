@@ -14,11 +14,12 @@ across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsift.functions.bits import bits_from, bits_through, highest_bit, lowest_bit, set_offsets, single_bit
 from tabsift.operators.asof import DEFAULT_BLOCK_BITS, next_point, prev_point
+from tabsift.operators.joins import broadcast_if_small
 
 WORD_COLS = ["word_idx", "word"]
 
@@ -233,6 +234,59 @@ def apply_changes(bitmaps: DataFrame, changes: DataFrame, key: str = "segment")
     return merged.select(key, "word_idx", new_word.alias("word")).where(F.col("word") != 0)
 
 
+def daily_growth(bitmaps: DataFrame, changes: DataFrame, key: str = "segment") -> DataFrame:
+    """Members that each key held, gained and lost on every UTC day with an applicable change.
+
+    Returns ``key, day, n_members`` (at the day's end), ``n_joined`` and ``n_left``
+    (against its start). Order and ignored rows are those of ``apply_changes``.
+
+    A day's changes of one bit are a function of the bit's value at its start: a
+    constant if the last ``set``, ``clear`` or ``clear_all`` decides, inverted by the
+    parity of the flips after it. These functions compose, so each bit's values
+    follow from one pass over its days. A ``clear_all`` cuts a key's days into
+    epochs, and bits begin every later epoch clear: bits that nobody changes on such
+    a day need no row of their own, as the key's earlier size accounts for them.
+    """
+    valid = classify_changes(changes, key).where(F.col("reason").isNull())
+    valid = valid.select(key, "pos", "op", F.struct("changed_at", "change_id").alias("at"),
+                         F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86400).cast("int")).alias("day"))
+    by_day = Window.partitionBy(key).orderBy("day")
+    wiped = F.max(F.when(F.col("op") == CLEAR_ALL, F.col("at")))
+    days = valid.groupBy(key, "day").agg(wiped.alias("wiped_at"))
+    days = days.withColumn("wipe", F.col("wiped_at").isNotNull().cast("int")).withColumn("epoch", F.sum("wipe").over(by_day))
+
+    after = valid.where(F.col("op") != CLEAR_ALL).join(broadcast_if_small(days), [key, "day"]).where("wiped_at IS NULL OR at > wiped_at")
+    bit = [key, "pos", "day"]
+    decided = after.where("op != 'flip'").groupBy(*bit).agg(F.max(F.struct("at", "op")).alias("decided"))
+    flips = after.where("op = 'flip'").join(decided, bit, "left").where("decided IS NULL OR at > decided.at").groupBy(*bit).agg((F.count("*") % 2).alias("flips"))
+    touched = decided.join(flips, bit, "full").select(*bit, (F.col("decided.op") == "set").cast("int").alias("value"), F.coalesce("flips", F.lit(0)).alias("flips"))
+    touched = touched.join(broadcast_if_small(days.drop("wiped_at")), [key, "day"]).withColumn("word_idx", F.shiftright("pos", 6))
+    stored_bit = F.coalesce(F.bit_get("word", F.col("pos").bitwiseAND(63).cast("int")).cast("int"), F.lit(0))
+    touched = touched.join(bitmaps.select(key, *WORD_COLS), [key, "word_idx"], "left").withColumn("stored", stored_bit)
+
+    history = Window.partitionBy(key, "pos").orderBy("day")
+    in_epoch = Window.partitionBy(key, "pos", "epoch").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_value = lambda epoch: F.when(epoch == 0, F.col("stored")).otherwise(0)
+    touched = touched.repartition(key, "pos").withColumn("turns", F.sum("flips").over(in_epoch))
+    fixed = F.last(F.when(F.col("value").isNotNull(), F.struct(((F.col("value") + F.col("flips")) % 2).alias("value"), "turns")), ignorenulls=True).over(in_epoch)
+    touched = touched.withColumn("fixed", fixed).withColumn("end", F.when(
+        F.col("fixed").isNull(), first_value(F.col("epoch")) + F.col("turns")).otherwise(F.col("fixed.value") + F.col("turns") - F.col("fixed.turns")) % 2)
+    before = F.col("epoch") - F.col("wipe")
+    begin = F.when(F.lag("epoch").over(history) == before, F.lag("end").over(history)).otherwise(first_value(before))
+    moved = touched.withColumn("begin", begin).groupBy(key, "day").agg(
+        *(F.count_if((F.col("begin") == a) & (F.col("end") == b)).alias(name) for name, a, b in (("joined", 0, 1), ("left", 1, 0), ("stayed", 1, 1))))
+
+    zero = F.lit(0).cast("long")
+    days = days.join(moved, [key, "day"], "left").na.fill(0, ["joined", "left", "stayed"])
+    days = days.join(stats(bitmaps, key).select(key, F.col("cardinality").alias("size")), key, "left").withColumn("size", F.coalesce("size", zero))
+    change = F.when(F.col("wipe") == 1, F.col("joined") + F.col("stayed")).otherwise(F.col("joined") - F.col("left"))
+    epoch_days = Window.partitionBy(key, "epoch").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumn("n_members", F.when(F.col("epoch") == 0, F.col("size")).otherwise(zero) + F.sum(change).over(epoch_days))
+    n_before = F.coalesce(F.lag("n_members").over(by_day), "size")
+    return days.select(key, "day", "n_members", F.col("joined").alias("n_joined"),
+                       F.when(F.col("wipe") == 1, n_before - F.col("stayed")).otherwise(F.col("left")).alias("n_left"))
+
+
 def rejected_changes(changes: DataFrame, key: str = "segment") -> DataFrame:
     """Change rows that are ignored, once per ``change_id``, with the reason."""
     return classify_changes(changes, key).where(F.col("reason").isNotNull())

@@ -94,6 +94,12 @@ def changed_segment_bitmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.apply_changes(segment_bitmaps(spark, data_dir), changes, "segment")
 
 
+def segment_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members that each segment held, gained and lost day by day while the change log was applied."""
+    members = stored(segment_bitmaps(spark, data_dir), "segment-bitmaps")
+    return B.daily_growth(members, read_table(spark, data_dir, "segment_changes"), "segment")
+
+
 def rejected_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.rejected_changes(read_table(spark, data_dir, "segment_changes"), "segment")
 
