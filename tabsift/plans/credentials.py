@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tabsift.operators import recovery as R
 from tabsift.operators.candidates import hint_lookup, power
 from tabsift.operators.ranking import global_index, running_total
-from tabsift.operators.stores import append_batch, read_store
-from tabsift.session import scratch_path
+from tabsift.operators.stores import append_batch, read_release, read_store, write_release
+from tabsift.session import scratch_path, stored
 from tabsift.sources import dumps
 from tabsift.sources.tables import read_table
 
@@ -59,6 +59,35 @@ def write_audit(spark: SparkSession, data_dir: str, results_path: str, quarantin
     write_table(quarantine_dump_lines(spark, data_dir), quarantine_path)
 
 
+def dump_line_counts(lines: DataFrame, results: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """What became of each dump's lines, a dump with only its header included.
+
+    ``n_lines`` (without the header) is the sum of ``n_blank``, ``n_quarantined``,
+    ``n_records`` and ``n_surplus``, the further lines of records that have several.
+    """
+    data = F.col("line_no") != 1
+    counted = lines.groupBy("dump").agg(F.count_if(data).alias("n_lines"), F.count_if(data & F.col("line").rlike(r"^\s*$")).alias("n_blank"))
+    records = results.groupBy("dump").agg(F.count("*").alias("n_records"), F.count_if(F.col("status") == "solved").alias("n_solved"))
+    parsed = dumps.parse_records(lines).where("id IS NOT NULL").groupBy("dump").agg(F.count("*").alias("n_parsed"))
+    bad = quarantined.groupBy("dump").agg(F.count("*").alias("n_quarantined"))
+    out = counted.join(records, "dump", "left").join(parsed, "dump", "left").join(bad, "dump", "left").na.fill(0)
+    return out.select("dump", "n_lines", "n_blank", "n_quarantined", "n_records", (F.col("n_parsed") - F.col("n_records")).alias("n_surplus"), "n_solved")
+
+
+def publish_audit(spark: SparkSession, lines: DataFrame, root: str, max_candidates: float = R.MAX_CANDIDATES) -> str:
+    """Publish an audit's results, quarantine and line counts as one release below ``root``."""
+    results = stored(recover_records(lines, max_candidates).select(*R.RESULT_COLS), "audit-results")
+    quarantined = stored(dumps.quarantine(lines), "audit-quarantine")
+    return write_release(spark, {"results": results, "quarantine": quarantined, "line_counts": dump_line_counts(lines, results, quarantined)}, root)
+
+
+def publish_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the audit of all dumps and return the line counts of the newest release."""
+    root = scratch_path(spark, "dump-audits")
+    publish_audit(spark, dump_lines(spark, data_dir), root)
+    return read_release(spark, root, "line_counts")
+
+
 def hint_exclusions(spark: SparkSession, data_dir: str, max_candidates: float | None = None) -> DataFrame:
     """Letters excluded by each record's hints and the residual alphabet.
 

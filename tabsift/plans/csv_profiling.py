@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from tabsift.functions.bits import WORD_BITS
 from tabsift.operators.inclusion import attribute_sets, inclusion_pairs, mask_names, members, one_hot, value_masks
 from tabsift.functions.text import NULL_TEXT
+from tabsift.session import stored
 from tabsift.sources import delimited
+from tabsift.sources.files import csv_files
 from tabsift.sources.tables import read_table
 
 
@@ -216,6 +218,19 @@ def write_folder_reports(pairs: DataFrame, path: str) -> None:
      .select("folder", "line").write.mode("errorifexists").partitionBy("folder").text(path))
 
 
+def file_folder_inds(spark: SparkSession, root: str, report_path: str) -> DataFrame:
+    """Inclusion dependencies of every folder of ``*.csv`` files below ``root``, with a text report per folder.
+
+    All files are read in one scan. Raises ``ValueError`` when there is none.
+    """
+    sources = stored(csv_files(spark, root), "csv-files")
+    if sources.isEmpty():
+        raise ValueError(f"no *.csv tables below {root!r}")
+    pairs = stored(folder_inds(sources), "folder-inds")
+    write_folder_reports(pairs, report_path)
+    return pairs
+
+
 # Jobs over a data folder -------------------------------------------------
 
 def csv_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tabsift.session import build_session, checkpoint_root
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
+    session = build_session("local[4]", shuffle_partitions=8, spark__driver__memory="8g")  # fixed once the first session of a process starts
     checkpoint_root(session)
     yield session
 
