@@ -7,6 +7,7 @@ learning. The share of good texts that this needs is estimated from labels.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.llm.hashing import text_slices, word_hashes
+from tabsift.session import stored
 from tabsift.sources.tables import read_table
 
-#: Most labelled and most unlabelled texts that a fit takes; more don't change a model of so few weights.
-MOST_SAMPLES = 20_000
+#: Most labelled good texts that a fit takes, and the most passes over all texts' features.
+MOST_SAMPLES, MOST_STEPS = 20_000, 25
 
 _MARKS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"()-", b"!?", b"|<>{}[]\\/", b"#$%&*+=@^_`~", b"\n\r\t\v\f", b" ")
 
@@ -63,57 +65,87 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[1:] + self.weights[0], -30, 30)))
 
 
-def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500) -> QualityModel:
+def _summed(features: DataFrame, of: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum of ``of(rows)``, a vector of ``size``, over all rows of the table."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            total += of(np.asarray(batch["features"].flatten()).reshape(len(batch), -1))
+        yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), pa.array(total)], ["at", "value"])
+
+    sums = features.select("features").mapInArrow(run, "at int, value double").groupBy("at").agg(F.sum("value").alias("value"))
+    out = np.zeros(size)
+    for row in sums.collect():
+        out[row.at] = row.value
+    return out
+
+
+def fit_positive_unlabelled(good: np.ndarray, unlabelled: DataFrame, prior: float, steps: int = MOST_STEPS) -> QualityModel:
     """Minimise ``prior * E_good[l(+)] + max(0, E_unlabelled[l(-)] - prior * E_good[l(-)])`` with the logistic loss.
 
-    Where the second term would fall below zero, which only overfitting can do,
-    a step raises it again instead. Steps use all rows, so a fit is deterministic.
+    ``unlabelled`` has ``features`` of every text; each step sums its loss, gradient
+    and curvature in Spark. A step is halved while it would raise the risk or bring
+    the second term below zero, which only overfitting can do.
     """
-    centre, scale = unlabelled.mean(0), np.maximum(unlabelled.std(0), 1e-3)
+    width = good.shape[1]
+    sums = _summed(unlabelled, lambda x: np.r_[len(x), x.sum(0), (x * x).sum(0)], 2 * width + 1)
+    n, centre = sums[0], sums[1 : width + 1] / sums[0]
+    scale = np.maximum(np.sqrt(np.maximum(sums[width + 1 :] / n - centre**2, 0)), 1e-3)
     prepare = lambda x: np.c_[np.ones(len(x)), np.clip((x - centre) / scale, -8, 8)]
-    p, u = prepare(good), prepare(unlabelled)
-    w, mean, square = np.zeros(p.shape[1]), 0.0, 0.0
-    for step in range(1, steps + 1):
-        zp, zu = np.clip(p @ w, -30, 30), np.clip(u @ w, -30, 30)
-        sp, su = 1 / (1 + np.exp(-zp)), 1 / (1 + np.exp(-zu))
-        bad_risk = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        as_bad = (su @ u) / len(u) - prior * (sp @ p) / len(p)
-        gradient = prior * ((sp - 1) @ p) / len(p) + as_bad if bad_risk >= 0 else -as_bad
-        gradient = gradient + 1e-4 * np.r_[0, w[1:]]
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        w = w - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    p, shrink = prepare(good), 1e-4 * np.r_[0, np.ones(width)]
+
+    def at(w: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
+        """The risk, its second term, the gradient and the curvature."""
+        def parts(x: np.ndarray) -> np.ndarray:
+            u = prepare(x)
+            z = u @ w
+            s = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+            return np.r_[np.logaddexp(0, z).sum(), s @ u, ((s * (1 - s))[:, None] * u).T.dot(u).ravel()]
+
+        sums, z = _summed(unlabelled, parts, 1 + len(w) + len(w) ** 2) / n, p @ w
+        bad = sums[0] - prior * np.logaddexp(0, z).mean()
+        # with this loss, l(+) - l(-) is linear, so the risk is convex
+        gradient = sums[1 : len(w) + 1] - prior * p.mean(0) + shrink * w
+        return prior * np.logaddexp(0, -z).mean() + max(0.0, bad) + shrink @ w**2 / 2, bad, gradient, sums[len(w) + 1 :].reshape(len(w), -1)
+
+    w = np.zeros(width + 1)
+    risk, _, gradient, curvature = at(w)
+    move = None
+    for _ in range(steps):
+        if move is None:
+            move = np.linalg.solve(curvature + np.diag(shrink + 1e-9), gradient)
+        new = at(w - move)
+        if new[0] > risk or new[1] < 0:
+            move = move / 2
+        else:
+            done = risk - new[0] < 1e-7
+            w, (risk, _, gradient, curvature), move = w - move, new, None
+            if done:
+                break
     return QualityModel(centre, scale, w)
 
 
-def _features(docs: DataFrame) -> DataFrame:
-    """``good`` and the text's features, for a bounded sample."""
-    def run(batches):
-        for batch in batches:
-            rows = text_features(batch["text"])
-            yield pa.RecordBatch.from_arrays([batch["good"], pa.array(list(rows), pa.list_(pa.float64()))], ["good", "features"])
-
-    return docs.select("good", F.col("text").cast("string")).mapInArrow(run, "good boolean, features array<double>")
-
-
 def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = MOST_SAMPLES) -> QualityModel:
-    """Fit on at most ``most`` texts labelled good and as many unlabelled ones, chosen by a hash of ``doc_id``.
+    """Fit on all texts as unlabelled ones, and on at most ``most`` labelled good, chosen by a hash of ``doc_id``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 is good); NULL labels count for
     nothing. The share of good texts is that among the labels. With no good text
     to learn from, every text scores 0.5.
     """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = text_features(batch["text"])
+            values = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], values], ["doc_id", "features"])
+
     labels = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select(F.col("doc_id").cast("long"), (F.col("quality") == 1).alias("good"))
     prior = labels.agg(F.avg(F.col("good").cast("double"))).first()[0]
-    some = lambda ids: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    chosen = some(labels.where("good")).unionByName(some(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.lit(False).alias("good"))))
-    sample = _features(docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")).toArrow()
-    features = np.array(sample["features"].to_pylist(), np.float64).reshape(-1, len(_MARKS) + 4)
-    good = np.array(sample["good"].to_pylist(), bool)
-    if not good.any() or good.all():
+    features = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, features array<double>"), "text-features")
+    chosen = labels.where("good").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    good = np.array([r.features for r in features.join(F.broadcast(chosen), "doc_id").select("features").collect()], np.float64)
+    if not len(good):
         return QualityModel(np.zeros(len(_MARKS) + 4), np.ones(len(_MARKS) + 4), np.zeros(len(_MARKS) + 5))
-    order = np.lexsort([*features.T, good])  # rows arrive in any order; a fixed one makes fits repeatable
-    features, good = features[order], good[order]
-    return fit_positive_unlabelled(features[good], features[~good], prior)
+    return fit_positive_unlabelled(good[np.lexsort(good.T)], features, prior)
 
 
 def add_quality_score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:

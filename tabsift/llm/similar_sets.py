@@ -286,7 +286,7 @@ def _verify(width: int, percent: int):
     return run
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, batch_shingles: int | None = None) -> DataFrame:
     """Per document, its shingle set's size and the smallest ``doc_id`` that links reach.
 
     Words are runs without ASCII white space, with A-Z in lower case. A set holds
@@ -296,12 +296,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     ``n_shingles`` and ``component_id``. A NULL or wordless text has an empty set
     and its own component; a row without ``doc_id`` has a NULL component and
     links with nothing. Rows that share a ``doc_id`` share its component.
+    ``batch_shingles`` (``BATCH_SHINGLES`` by default) are dealt out together: fewer
+    take less memory and more rows, with the same result.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     path = scratch_path(spark, "shingle-sets")
     ranges = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_TEXT
-    counted = docs.mapInArrow(_deal_shingles(ranges, width, BATCH_SHINGLES, COMMON), _DEALT_SQL).groupBy("place").applyInArrow(_count_range, _DEALT_SQL)
+    counted = docs.mapInArrow(_deal_shingles(ranges, width, batch_shingles or BATCH_SHINGLES, COMMON), _DEALT_SQL).groupBy("place").applyInArrow(_count_range, _DEALT_SQL)
     counted.groupBy("batch").applyInArrow(_rare_prefixes(percent), "doc_id long, n_shingles long, digest binary, prefix binary").write.parquet(path)
     sets = spark.read.parquet(path)
 
