@@ -49,7 +49,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts."""
-    return _keep_one(docs, similar_documents, "component_id", last=False)
+    similar = lambda keyed: similar_documents(keyed, batch_shingles=1 << 19)  # workers of earlier stages still hold memory
+    return _keep_one(docs, similar, "component_id", last=False)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
