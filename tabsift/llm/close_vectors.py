@@ -89,7 +89,8 @@ def close_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     ``vec_id`` that links reach) and ``kept`` (whether that is the row itself).
     Rows with a NULL id or label, and NULL, empty, zero or non-finite vectors or
     ones with NULL components, link with nothing. Vectors of different lengths do
-    not link. Equal vectors are compared once, with their number as weight.
+    not link. Equal vectors are compared once, with their number as weight. Rows that
+    share a ``vec_id`` all report the most links and the smallest component of any.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
@@ -133,7 +134,7 @@ def close_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     reached = connected_components(found.select(F.col("vec_id").alias("a"), F.col("to").alias("b")))
     classes = distinct.join(counts, "vec_id", "left").join(reached.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
         *same, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "vec_id").alias("component"))
-    own = usable.join(classes, same).select("vec_id", "links", "component").distinct()
+    own = usable.join(classes, same).groupBy("vec_id").agg(F.max("links").alias("links"), F.min("component").alias("component"))
     joined = rows.select("vec_id").join(own, "vec_id", "left")
     component = F.coalesce("component", "vec_id")
     return joined.select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),

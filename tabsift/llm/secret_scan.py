@@ -117,20 +117,25 @@ def find_spans(text: str, rules: list[tuple[Rule, re.Pattern]]) -> list[tuple[st
 
 
 def _with_candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Add ``_applies``: for each rule, whether the text may match it; NULL where only rules without trigrams may."""
+    """Each row as a struct, and ``applies``: for each rule, whether the text may match it; NULL where only rules without trigrams may."""
     queries = [trigram_query(r.pattern) for r in rules]
     trigrams = sorted({g for q in queries if q != _ANYTHING for grams in q for g in grams})
     if len(trigrams) > 62:
         raise ValueError(f"the rules name {len(trigrams)} trigrams; one mask holds 62")
     numbers = {g: k for k, g in enumerate(trigrams)}
 
-    keyed = docs.select(F.xxhash64("text").alias("row_key"), F.col("text").cast("string").alias("text"))
-    postings = trigram_index(keyed, trigrams)
+    # a row's key takes in its plain columns, so that rows of one text spread over all tasks; equal rows share their postings
+    plain = [f"`{f.name.replace('`', '``')}`" for f in docs.schema if f.dataType.typeName() not in ("array", "map", "struct", "variant")]
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(*plain).alias("row_key"))
+    postings = trigram_index(keyed.select("row_key", F.col("row.text").cast("string").alias("text")), trigrams)
     present = postings.groupBy("row_key").agg(F.expr("bit_or(shiftleft(1L, trigram))").alias("present"))
     tests = [F.lit(True) if q == _ANYTHING else F.coalesce(_holds(q, numbers, F.col("present")), F.lit(False)) for q in queries]
-    # documents of equal text share their postings, so the text's hash is key enough
-    candidates = present.select(F.col("row_key").alias("_row_key"), F.array(*tests).alias("_applies"))
-    return docs.withColumn("_row_key", F.xxhash64("text")).join(candidates, "_row_key", "left").drop("_row_key")
+    return keyed.join(present.select("row_key", F.array(*tests).alias("applies")), "row_key", "left").select("row", "applies")
+
+
+def _replaced(found: DataFrame, columns: list[str], name: str, value: Column) -> DataFrame:
+    """The rows of :func:`_with_candidates` as they were, with column ``name`` replaced or added."""
+    return found.select(*(value.alias(c) if c == name else F.col("row").getField(c).alias(c) for c in dict.fromkeys([*columns, name])))
 
 
 def _ordered_spans(texts: pa.Array, applies: pa.Array, rules: tuple[Rule, ...]) -> Iterator[tuple[str | None, list[tuple[str, int, int]]]]:
@@ -155,7 +160,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         found = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans] for _, spans in _ordered_spans(texts, applies, rules)]
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
-    return _with_candidates(docs, rules).withColumn("secret_spans", verify(F.col("text").cast("string"), "_applies")).drop("_applies")
+    return _replaced(_with_candidates(docs, rules), docs.columns, "secret_spans", verify(F.col("row.text").cast("string"), "applies"))
 
 
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -172,7 +177,7 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             out.append("".join([*kept, text[at:]]) if spans else text)
         return pa.array(out, pa.string())
 
-    return _with_candidates(docs, rules).withColumn("text", mask(F.col("text").cast("string"), "_applies")).select(*docs.columns)
+    return _replaced(_with_candidates(docs, rules), docs.columns, "text", mask(F.col("row.text").cast("string"), "applies"))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
