@@ -22,10 +22,16 @@ from tabsift.session import scratch_path, stored
 from tabsift.sources.tables import read_table
 
 
+def _new_name(docs: DataFrame) -> str:
+    """A column name that the documents don't have: it is longer than all of theirs."""
+    return "_" * (1 + max(map(len, docs.columns)))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that the quality classifier rejects."""
+    """Drop texts that the quality classifier rejects. A NULL text is scored as an empty one; equal texts stay or go together."""
     model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out()))
-    return add_quality_score(docs, model, "_score").where(F.col("_score") >= LEAST_SCORE).select(*docs.columns)
+    score = _new_name(docs)
+    return add_quality_score(docs, model, score).where(F.col(score) >= LEAST_SCORE).drop(score)
 
 
 def _keep_one(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame], group: str, last: bool) -> DataFrame:
@@ -33,33 +39,34 @@ def _keep_one(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame], gr
 
     Rows are told apart by a key of their own, since a ``doc_id`` may be missing or repeated.
     """
-    keyed = stored(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed-documents")
-    groups = find_groups(keyed.withColumn("doc_id", F.col("_key"))).select(F.col("doc_id").alias("_key"), F.col(group).alias("_group"))
-    groups = stored(groups.join(keyed.select("_key", "doc_id"), "_key"), "groups")
-    place = F.struct(F.col("doc_id").isNotNull() if last else F.col("doc_id").isNull(), "doc_id", "_key")
-    kept = groups.groupBy("_group").agg((F.max if last else F.min)(place)["_key"].alias("_kept"), F.count("*").alias("_size")).where("_size > 1")
-    dropped = groups.join(kept, "_group").where("_key != _kept").select("_key")
-    return keyed.join(dropped, "_key", "left_anti").select(*docs.columns)
+    key = _new_name(docs)
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    groups = find_groups(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), F.col(group).alias("group"))
+    groups = stored(groups.join(keyed.select(key, "doc_id"), key), "groups")
+    place = F.struct(F.col("doc_id").isNotNull() if last else F.col("doc_id").isNull(), "doc_id", key)
+    kept = groups.groupBy("group").agg((F.max if last else F.min)(place)[key].alias("kept"), F.count("*").alias("size")).where("size > 1")
+    dropped = groups.join(kept, "group").where(F.col(key) != F.col("kept")).select(key)
+    return keyed.join(dropped, key, "left_anti").drop(key)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts; NULL and empty texts are one group."""
     return _keep_one(docs, exact_copies, "keep_id", last=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of similar texts."""
+    """Keep one document of each group of similar texts. NULL texts and those without words are like no other and stay."""
     similar = lambda keyed: similar_documents(keyed, batch_shingles=1 << 19)  # workers of earlier stages still hold memory
     return _keep_one(docs, similar, "component_id", last=False)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask credentials in the texts; no document is dropped."""
+    """Mask credentials in the texts; no document is dropped, and a NULL text stays NULL."""
     return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the token ids of all remaining texts in training sequences of 2048 ids."""
+    """Place the token ids of all remaining texts in training sequences of 2048 ids; a NULL or empty text has its end id only."""
     return pack_documents(docs, vocabulary_file("word_bpe_49k.json"), remembered=200_000)  # workers serve the other stages too
 
 
