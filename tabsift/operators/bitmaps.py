@@ -23,6 +23,9 @@ from tabsift.operators.joins import broadcast_if_small
 
 WORD_COLS = ["word_idx", "word"]
 
+#: Ranges are spelled out in blocks of 2**16 words.
+RANGE_BLOCK_BITS = 16
+
 
 def build_bitmaps(df: DataFrame, key: str, pos: str, key_alias: str | None = None) -> DataFrame:
     """One bit per valid row: NULL keys and NULL or negative positions are skipped.
@@ -42,15 +45,19 @@ def ranges_to_bitmaps(df: DataFrame, key: str, lo: str, hi: str, key_alias: str
 
     ``lo = hi`` sets nothing; NULL key or ``hi``, negative ``lo`` and
     ``hi < lo`` are skipped. Each range becomes one row per word it touches,
-    with edge masks for its first and last word.
+    with edge masks for its first and last word. Rows are made by blocks of words,
+    as the words of one very long range would not fit in an array.
     """
     out_key = key_alias or key
     valid = df.where(F.col(key).isNotNull() & F.col(hi).isNotNull() & F.col(lo).isNotNull()
                      & (F.col(lo) >= 0) & (F.col(hi) > F.col(lo)))
     first = F.shiftright(F.col(lo), 6)
     last = F.shiftright(F.col(hi) - 1, 6)
-    spans = valid.select(F.col(key).alias(out_key), F.col(lo).alias("lo"), (F.col(hi) - 1).alias("top"),
-                         F.explode(F.sequence(first, last)).alias("word_idx"))
+    blocks = valid.select(F.col(key).alias(out_key), F.col(lo).alias("lo"), (F.col(hi) - 1).alias("top"), first.alias("first"), last.alias("last"),
+                          F.explode(F.sequence(F.shiftright(first, RANGE_BLOCK_BITS), F.shiftright(last, RANGE_BLOCK_BITS))).alias("block"))
+    start = F.shiftleft("block", RANGE_BLOCK_BITS)
+    spans = blocks.select(out_key, "lo", "top", F.explode(F.sequence(
+        F.greatest("first", start), F.least("last", start + (1 << RANGE_BLOCK_BITS) - 1))).alias("word_idx"))
     low_edge = F.when(F.col("word_idx") == F.shiftright(F.col("lo"), 6), F.col("lo").bitwiseAND(63)).otherwise(0)
     high_edge = F.when(F.col("word_idx") == F.shiftright(F.col("top"), 6), F.col("top").bitwiseAND(63)).otherwise(63)
     masks = spans.select(out_key, "word_idx", bits_from(low_edge).bitwiseAND(bits_through(high_edge)).alias("bit"))

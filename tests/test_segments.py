@@ -188,3 +188,10 @@ def test_upsert_writes_new_version(spark, small_dir, tmp_path):
     assert rows(out) == rows(S.changed_segment_bitmaps(spark, small_dir))
     assert len([p for p in os.listdir(stored) if p.startswith("version=")]) == 2
     assert read_latest(spark, str(tmp_path / "rejects")).count() == S.rejected_segment_changes(spark, small_dir).count()
+
+
+def test_long_ranges_are_spelled_out_in_blocks(spark):
+    edge = 64 << B.RANGE_BLOCK_BITS
+    ranges = spark.createDataFrame([("a", edge - 65, edge + 1), ("a", 3 * edge, 5 * edge), ("b", 0, 1)], "segment string, lo long, hi long")
+    sizes = {r.segment: (r.cardinality, r.stored_words) for r in B.stats(B.ranges_to_bitmaps(ranges, "segment", "lo", "hi"), "segment").collect()}
+    assert sizes == {"a": (66 + 2 * edge, 3 + (2 << B.RANGE_BLOCK_BITS)), "b": (1, 1)}
