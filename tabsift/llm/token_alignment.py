@@ -16,8 +16,10 @@ import hashlib
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from tabsift.sources.tables import read_table
 _WORDS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+")
 _WHOLE = re.compile(r"(?s).+")
 #: Words that a chunk of documents gathers before it is passed on, and distinct words that a worker remembers.
-CHUNK_WORDS, REMEMBERED = 1 << 20, 400_000
+CHUNK_WORDS, REMEMBERED = 1 << 20, 700_000
 _DOC_FIELDS = [("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string())]
 
 
@@ -43,31 +45,26 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
 
 
-def token_ends(spans: Sequence[tuple[int, int]], tokens: Sequence[bytes]) -> list[int]:
-    """The byte at which each token ends.
+class Tokens(NamedTuple):
+    """One vocabulary's tokens of several words: ids, and the spans of characters that they cover, counted over all words."""
+
+    ids: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    per_word: np.ndarray
+
+
+def token_ends(tokens: Tokens, sizes: np.ndarray, byte_at: np.ndarray) -> np.ndarray:
+    """The byte at which each token ends, given the bytes of each (``sizes``) and where each character begins.
 
     A span gives it unless it is empty or reaches into the next one: then the token
-    ends inside a character, and its own bytes say where.
+    ends inside a character, and the bytes since the last clear end say where.
     """
-    ends, at = [], 0
-    for k, (begin, end) in enumerate(spans):
-        clear = begin < end and (k + 1 == len(spans) or end <= spans[k + 1][0])
-        at = end if clear else at + len(tokens[k])
-        ends.append(at)
-    return ends
-
-
-def align_tokens(a: Sequence[int], a_ends: Sequence[int], b: Sequence[int], b_ends: Sequence[int]) -> tuple[str, int, list[tuple[int, int]]]:
-    """The groups as text (``a1,a2|b1;a3|b2,b3``), their number, and the pairs of ids whose tokens overlap."""
-    groups, links, i, j, a0, b0 = [], [], 0, 0, 0, 0
-    while i < len(a):
-        links.append((a[i], b[j]))
-        past_a, past_b = a_ends[i] <= b_ends[j], b_ends[j] <= a_ends[i]
-        i, j = i + past_a, j + past_b
-        if past_a and past_b:
-            groups.append(f"{','.join(map(str, a[a0:i]))}|{','.join(map(str, b[b0:j]))}")
-            a0, b0 = i, j
-    return ";".join(groups), len(groups), links
+    begins, ends = byte_at[tokens.begins], byte_at[tokens.ends]
+    clear = (begins < ends) & (ends <= np.r_[begins[1:], byte_at[-1:]])
+    last = np.maximum.accumulate(np.where(clear, np.arange(1, len(ends) + 1), 0))
+    decoded = np.r_[0, np.cumsum(sizes)]
+    return np.r_[0, ends][last] + decoded[1:] - decoded[last]
 
 
 class WordAligner:
@@ -81,9 +78,15 @@ class WordAligner:
         self._first, self._second = Tokenizer.from_file(first), SentencePieceProcessor(model_file=second)
         self._first.encode_special_tokens = True
         alphabet, m = byte_level_alphabet(), self._second
-        self._first_bytes = {i: bytes(map(alphabet.get, t)) if all(c in alphabet for c in t) else t.encode() for t, i in self._first.get_vocab().items()}
+        names = [self._first.id_to_token(i) or "" for i in range(self._first.get_vocab_size())]
+        first_bytes = [bytes(map(alphabet.get, t)) if all(c in alphabet for c in t) else t.encode() for t in names]
         names = [m.id_to_piece(i) for i in range(m.get_piece_size())]
-        self._second_bytes = [bytes([int(t[3:5], 16)]) if m.is_byte(i) else t.replace("▁", " ").encode() for i, t in enumerate(names)]
+        second_bytes = [bytes([int(t[3:5], 16)]) if m.is_byte(i) else t.replace("▁", " ").encode() for i, t in enumerate(names)]
+        self._bytes = first_bytes, second_bytes
+        self._sizes = [np.array(list(map(len, x))) for x in self._bytes]
+        self._most = max(map(len, self._bytes))
+        #: Every id with each sign that may follow it in the text of the groups.
+        self._texts = np.array([f"{i}{sign}" for sign in ",|;\n" for i in range(self._most)], object)
         self.words = _WHOLE if any(re.search("[^▁]▁", t) for t in names) else _WORDS
         self.forget()
 
@@ -91,34 +94,62 @@ class WordAligner:
         self.known: dict[str, int] = {}
         self.groups: list[str | None] = []  # None: the bytes of a vocabulary's tokens differ from the word's
         self.sizes, self.link_ends, self.links = array("I"), array("Q", [0]), array("I")
-        self.pairs: dict[tuple[int, int], int] = {}
+        self.pairs: dict[int, int] = {}
+
+    def _tokens(self, words: list[str], first_char: np.ndarray) -> tuple[Tokens, Tokens]:
+        """Both vocabularies' tokens. Each word begins with a space, which the second adds by itself."""
+        a = self._first.encode_batch(words, add_special_tokens=False)
+        b = self._second.encode([x[1:] for x in words], return_type="offset_mapping", num_threads=1)
+        out = []
+        for ids, spans in (([x.ids for x in a], [x.offsets for x in a]), ([x["ids"] for x in b], [x["offsets"] for x in b])):
+            n = np.fromiter(map(len, ids), np.int64, len(ids))
+            span = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64, 2 * int(n.sum())).reshape(-1, 2)
+            if out:
+                span += 1
+                span[(np.cumsum(n) - n)[n > 0], 0] = 0
+            span += np.repeat(first_char, n)[:, None]
+            out.append(Tokens(np.fromiter(chain.from_iterable(ids), np.int64, len(span)), span[:, 0], span[:, 1], n))
+        return tuple(out)
 
     def learn(self, words: Iterable[str]) -> None:
-        """Align words that aren't known. Each begins with a space, which the second vocabulary adds by itself."""
-        words = list(words)
-        firsts = self._first.encode_batch(words, add_special_tokens=False)
-        seconds = self._second.encode([x[1:] for x in words], return_type="proto", num_threads=1)
-        for word, x, y in zip(words, firsts, seconds, strict=True):
-            raw, a = word.encode(), x.ids
-            b, b_spans = [], []
-            for piece in y.pieces:
-                b.append(piece.id)
-                b_spans.append((piece.begin + 1 if b_spans else 0, piece.end + 1))
-            a_bytes, b_bytes = [self._first_bytes[i] for i in a], [self._second_bytes[i] for i in b]
-            self.known[word] = len(self.groups)
-            n, text, links = 0, None, []
-            if b"".join(a_bytes) == raw == b"".join(b_bytes):
-                a_spans = x.offsets
-                if len(raw) > len(word):
-                    at = [0]
-                    for c in word:
-                        at.append(at[-1] + len(c.encode()))
-                    a_spans = [(at[s], at[e]) for s, e in a_spans]
-                text, n, links = align_tokens(a, token_ends(a_spans, a_bytes), b, token_ends(b_spans, b_bytes))
-            self.groups.append(text)
-            self.sizes.extend((len(a), len(b), n, len(links)))
-            self.links.extend([self.pairs.setdefault(pair, len(self.pairs)) for pair in links])
-            self.link_ends.append(len(self.links))
+        """Align words that aren't known."""
+        if not (words := list(words)):
+            return
+        raw, chars = [x.encode() for x in words], np.fromiter(map(len, words), np.int64, len(words))
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        byte_at = np.r_[np.flatnonzero((data & 0xC0) != 0x80), len(data)]
+        both = self._tokens(words, np.cumsum(chars) - chars)
+        good, number = np.ones(len(words), bool), np.arange(len(words))
+        for tokens, names in zip(both, self._bytes, strict=True):
+            pieces = map(names.__getitem__, tokens.ids.tolist())
+            good &= np.fromiter((b"".join(islice(pieces, n)) == x for n, x in zip(tokens.per_word.tolist(), raw, strict=True)), bool, len(words))
+        ids, ends, owner = [], [], []
+        for tokens, sizes in zip(both, self._sizes, strict=True):
+            word = np.repeat(number, tokens.per_word)
+            kept = good[word]
+            ids.append(tokens.ids[kept])
+            ends.append(token_ends(tokens, sizes[tokens.ids], byte_at)[kept])
+            owner.append(word[kept])
+        # between two neighbouring ends of either vocabulary lies one token of each
+        cuts, common = np.union1d(*ends), np.intersect1d(*ends, assume_unique=True)
+        a, b = (np.searchsorted(x, cuts) for x in ends)
+        pairs, link = np.unique(ids[0][a] << 32 | ids[1][b], return_inverse=True)
+        pairs = np.fromiter((self.pairs.setdefault(x, len(self.pairs)) for x in pairs.tolist()), np.uint32, len(pairs))
+        count = lambda x: np.bincount(x, minlength=len(words))
+        links = count(owner[0][a])
+        self.link_ends.frombytes((np.cumsum(links) + len(self.links)).astype(np.uint64).tobytes())
+        self.links.frombytes(pairs[link].tobytes())
+        # a group's ids of the first vocabulary come before those of the second
+        side = np.concatenate([2 * np.searchsorted(common, ends[0]), 2 * np.searchsorted(common, ends[1]) + 1])
+        order = np.argsort(side, kind="stable")
+        side, of, listed = side[order], np.concatenate(owner)[order], np.concatenate(ids)[order]
+        last = lambda x: np.r_[x[1:] != x[:-1], True][: len(x)]
+        sign = last(side).astype(np.int64) + last(side >> 1) + last(of)
+        texts = iter("".join(self._texts[sign * self._most + listed].tolist()).split("\n"))
+        groups = count(of[last(side >> 1)])
+        self.sizes.frombytes(np.stack([count(owner[0]), count(owner[1]), groups, links], 1).astype(np.uint32).tobytes())
+        self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words)), strict=True))
+        self.groups += [next(texts) if x else None for x in good.tolist()]
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -135,7 +166,7 @@ class Chunk:
 
     def add(self, ids: list, texts: list[str | None]) -> None:
         x, words = self.aligner, [self.aligner.words.findall(" " + t) if t else [] for t in texts]
-        x.learn(dict.fromkeys(w for ws in words for w in ws if w not in x.known))
+        x.learn(set().union(*words).difference(x.known))
         numbers = []
         for doc_id, ws in zip(ids, words, strict=True):
             number = np.fromiter(map(x.known.__getitem__, ws), np.uint32, len(ws))
@@ -149,21 +180,20 @@ class Chunk:
             numbers.append(number)
         self.numbers += numbers
         self.held += sum(map(len, numbers))
-        # a pair counts once for each document
-        flat, doc = np.concatenate(numbers), np.repeat(np.arange(len(numbers)), [len(n) for n in numbers])
+        flat = np.concatenate(numbers)
         ends = np.frombuffer(x.link_ends, np.uint64).astype(np.int64)
         sizes = ends[flat + 1] - ends[flat]
         pair = np.frombuffer(x.links, np.uint32)[_spread(ends[flat], sizes)]
-        once = np.unique(np.repeat(doc, sizes) * len(x.pairs) + pair) % max(len(x.pairs), 1)
-        counts = np.bincount(once, minlength=len(x.pairs))
-        counts[: len(self.pair_docs)] += self.pair_docs
-        self.pair_docs = counts
+        self.pair_docs = np.r_[self.pair_docs, np.zeros(len(x.pairs) - len(self.pair_docs), np.int64)]
+        past = np.r_[0, np.cumsum(sizes)][np.cumsum([0, *map(len, numbers)])]
+        for start, end in zip(past[:-1], past[1:], strict=True):
+            self.pair_docs[pair[start:end]] += 1  # adds one for each distinct pair, however often a document has it
 
     def row(self, number: int) -> pa.RecordBatch:
         """The chunk as one row: words and pairs are numbered anew, by those that it has."""
         x, flat = self.aligner, np.concatenate(self.numbers)
         pairs = np.flatnonzero(self.pair_docs)
-        ids = np.array(list(x.pairs), np.int64).reshape(-1, 2)[pairs]
+        ids = np.fromiter(x.pairs, np.int64, len(x.pairs))[pairs]
         has = np.zeros(len(x.groups) + 1, bool)
         has[flat] = True
         words = np.flatnonzero(has)
@@ -171,7 +201,7 @@ class Chunk:
         sizes = ends[words + 1] - ends[words]
         links = np.searchsorted(pairs, np.frombuffer(x.links, np.uint32)[_spread(ends[words], sizes)])
         docs = pa.StructArray.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*self.docs, strict=True), _DOC_FIELDS, strict=True)], [n for n, _ in _DOC_FIELDS])
-        linked = pa.StructArray.from_arrays([pa.array(ids[:, 0], pa.int32()), pa.array(ids[:, 1], pa.int32()), pa.array(self.pair_docs[pairs], pa.int64())], ["a", "b", "n"])
+        linked = pa.StructArray.from_arrays([pa.array(ids >> 32, pa.int32()), pa.array(ids & 2**32 - 1, pa.int32()), pa.array(self.pair_docs[pairs], pa.int64())], ["a", "b", "n"])
         whole = lambda v: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v)
         blobs = ((np.cumsum(has) - 1)[flat], [len(n) for n in self.numbers], links, sizes)
         return pa.RecordBatch.from_pydict({"chunk": pa.array([number], pa.int64()), "docs": whole(docs), "pairs": whole(linked)} | {

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from conftest import scale_path
 from sentencepiece import SentencePieceProcessor
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tabsift.llm import token_alignment
 from tabsift.llm.encoding import vocabulary_file
-from tabsift.llm.token_alignment import align_tokenizers, token_alignment_report, token_ends
+from tabsift.llm.token_alignment import Tokens, align_tokenizers, token_alignment_report, token_ends
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -57,7 +58,7 @@ def expected_alignment(texts: dict) -> dict[int, tuple]:
     return {i: (*out[i], sum(len(holders[p]) == most[p[0]] for p in linked[i]), sum(len(holders[p]) for p in linked[i])) for i in texts}
 
 
-@pytest.mark.parametrize(("chunk", "remembered"), [(1 << 20, 400_000), (50, 60)])
+@pytest.mark.parametrize(("chunk", "remembered"), [(1 << 20, 700_000), (50, 60)])
 def test_alignment(spark, monkeypatch, chunk, remembered):
     monkeypatch.setattr(token_alignment, "CHUNK_WORDS", chunk)
     monkeypatch.setattr(token_alignment, "REMEMBERED", remembered)
@@ -78,9 +79,11 @@ def test_rows_without_or_with_shared_ids_count_by_themselves(spark):
     assert sorted((r.doc_id or 0, r.n_links, r.n_best, r.count_sum) for r in found) == [(0, 0, 0, 0), (0, 1, 1, 3), (3, 1, 1, 3), (3, 1, 1, 3)]
 
 
-def test_tokens_inside_a_character_end_by_their_bytes():
-    assert token_ends([(0, 1), (1, 5), (1, 5), (5, 6)], [b" ", b"\xf0\x9d", b"\x84\x9e", b"x"]) == [1, 3, 5, 6]
-    assert token_ends([(0, 1), (1, 1), (1, 1), (1, 4)], [b" ", b"\xe6", b"\x97", b"\xa5"]) == [1, 2, 3, 4]
+@pytest.mark.parametrize("spans", [[(0, 1), (1, 2), (1, 2), (2, 3)], [(0, 1), (1, 1), (1, 2), (2, 3)]])
+def test_tokens_inside_a_character_end_by_their_bytes(spans):
+    begins, ends = np.array(spans).T  # a space, the two halves of a character of four bytes, a letter
+    tokens = Tokens(np.zeros(4, int), begins, ends, np.array([4]))
+    assert token_ends(tokens, np.array([1, 2, 2, 1]), np.array([0, 1, 5, 6])).tolist() == [1, 3, 5, 6]
 
 
 def test_report_on_tables_with_odd_rows(spark, data_root):
