@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsift.llm.encoding import tokenizer_encoder, vocabulary_file
-from tabsift.session import scratch_path
+from tabsift.session import LARGE_ROWS, scratch_path
 from tabsift.sources.tables import read_table
 
 #: Ids that a shard gathers before it is written.
@@ -132,7 +132,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.withColumn("part", F.spark_partition_id().cast("long")).mapInArrow(run, _SHARD_SQL).write.parquet(path)
+    ordered.withColumn("part", F.spark_partition_id().cast("long")).mapInArrow(run, _SHARD_SQL).write.options(**LARGE_ROWS).parquet(path)
 
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:

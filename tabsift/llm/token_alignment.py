@@ -23,12 +23,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.llm.encoding import vocabulary_file
-from tabsift.session import stored
+from tabsift.session import LARGE_ROWS, stored
 from tabsift.sources.tables import read_table
 
 #: A cut lies before each space that follows something other than white space, but for the text's last white space.
@@ -36,6 +37,10 @@ _WORDS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+")
 _WHOLE = re.compile(r"(?s).+")
 #: Words that a chunk of documents gathers before it is passed on, and distinct words that a worker remembers.
 CHUNK_WORDS, REMEMBERED = 1 << 20, 700_000
+#: Documents, and about how many bytes of their texts, that are added to a chunk at once.
+SLICE_DOCS, SLICE_BYTES = 128, 4 << 20
+#: New words aligned at once: the tokenizers return about a kilobyte for each.
+NEW_WORDS = 1 << 13
 _DOC_FIELDS = [("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string())]
 
 
@@ -92,7 +97,8 @@ class WordAligner:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.groups: list[str | None] = []  # None: the bytes of a vocabulary's tokens differ from the word's
+        #: The groups' text of each word; none where the bytes of a vocabulary's tokens differ from the word's.
+        self.text, self.text_ends = array("B"), array("Q", [0])
         self.sizes, self.link_ends, self.links = array("I"), array("Q", [0]), array("I")
         self.pairs: dict[int, int] = {}
 
@@ -145,11 +151,14 @@ class WordAligner:
         side, of, listed = side[order], np.concatenate(owner)[order], np.concatenate(ids)[order]
         last = lambda x: np.r_[x[1:] != x[:-1], True][: len(x)]
         sign = last(side).astype(np.int64) + last(side >> 1) + last(of)
-        texts = iter("".join(self._texts[sign * self._most + listed].tolist()).split("\n"))
+        text = np.frombuffer("".join(self._texts[sign * self._most + listed].tolist()).encode(), np.uint8).copy()
+        word_ends = np.flatnonzero(text == ord("\n"))
+        text[word_ends] = ord(";")  # a document's groups are those of its words, one after the other
         groups = count(of[last(side >> 1)])
         self.sizes.frombytes(np.stack([count(owner[0]), count(owner[1]), groups, links], 1).astype(np.uint32).tobytes())
-        self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words)), strict=True))
-        self.groups += [next(texts) if x else None for x in good.tolist()]
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.text_ends.frombytes((np.r_[0, word_ends + 1][np.cumsum(good)] + len(self.text)).astype(np.uint64).tobytes())
+        self.text.frombytes(text.tobytes())
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -157,6 +166,17 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def _groups_digest(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> str:
+    """SHA-256 of the words' groups, without the sign that ends the last one; empty if a word has none."""
+    if not len(sizes) or not sizes.all():
+        return ""
+    sizes[-1] -= 1
+    digest = hashlib.sha256()
+    for at in range(0, len(sizes), 1 << 16):
+        digest.update(text[_spread(starts[at : at + (1 << 16)], sizes[at : at + (1 << 16)])])
+    return digest.hexdigest()
+
+
 class Chunk:
     """Aligned documents, with the id pairs that they link and in how many of them each one is."""
 
@@ -166,15 +186,14 @@ class Chunk:
 
     def add(self, ids: list, texts: list[str | None]) -> None:
         x, words = self.aligner, [self.aligner.words.findall(" " + t) if t else [] for t in texts]
-        x.learn(set().union(*words).difference(x.known))
-        numbers = []
+        new = iter(set().union(*words).difference(x.known))
+        while some := list(islice(new, NEW_WORDS)):
+            x.learn(some)
+        numbers, text, text_ends = [], np.frombuffer(x.text, np.uint8), np.frombuffer(x.text_ends, np.uint64).astype(np.int64)
         for doc_id, ws in zip(ids, words, strict=True):
-            number = np.fromiter(map(x.known.__getitem__, ws), np.uint32, len(ws))
-            groups = list(map(x.groups.__getitem__, number.tolist()))
-            if not groups or None in groups:
-                number, digest = number[:0], ""
-            else:
-                digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
+            number = np.fromiter(map(x.known.__getitem__, ws), np.int64, len(ws))
+            digest = _groups_digest(text, text_ends[number], text_ends[number + 1] - text_ends[number])
+            number = number.astype(np.uint32) if digest else np.zeros(0, np.uint32)
             sizes = np.frombuffer(x.sizes, np.uint32).reshape(-1, 4)[number].sum(0, dtype=np.int64).tolist()
             self.docs.append((doc_id, *sizes, digest))
             numbers.append(number)
@@ -194,7 +213,7 @@ class Chunk:
         x, flat = self.aligner, np.concatenate(self.numbers)
         pairs = np.flatnonzero(self.pair_docs)
         ids = np.fromiter(x.pairs, np.int64, len(x.pairs))[pairs]
-        has = np.zeros(len(x.groups) + 1, bool)
+        has = np.zeros(len(x.known) + 1, bool)
         has[flat] = True
         words = np.flatnonzero(has)
         ends = np.frombuffer(x.link_ends, np.uint64).astype(np.int64)
@@ -217,13 +236,19 @@ def _aligner(first: str, second: str) -> WordAligner:
     return WordAligner(first, second)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = np.flatnonzero((np.arange(len(ends)) % SLICE_DOCS == 0) | (np.diff(ends // SLICE_BYTES, prepend=0) > 0)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(ends)], strict=True):
+        yield batch.slice(start, end - start)
+
+
 def _aligned_chunks(first: str, second: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, number = _aligner(first, second), TaskContext.get().partitionId() << 32
         chunk = Chunk(aligner)
         for batch in batches:
-            for at in range(0, len(batch), 128):
-                some = batch.slice(at, 128)
+            for some in _slices(batch):
                 chunk.add(some["doc_id"].to_pylist(), some["text"].to_pylist())
                 if chunk.held >= CHUNK_WORDS or len(chunk.docs) >= CHUNK_WORDS or len(aligner.known) > REMEMBERED:
                     yield chunk.row(number)
@@ -267,7 +292,7 @@ def align_tokenizers(docs: DataFrame, first: str, second: str) -> DataFrame:
     of its own, whatever its ``doc_id``. An empty table gives an empty table.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    chunks = stored(texts.mapInArrow(_aligned_chunks(first, second), _CHUNK_SQL), "aligned-texts")
+    chunks = stored(texts.mapInArrow(_aligned_chunks(first, second), _CHUNK_SQL), "aligned-texts", **LARGE_ROWS)
     pairs = chunks.select("chunk", F.posexplode("pairs").alias("pos", "pair")).select("chunk", "pos", "pair.*")
     counts = pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
     most = counts.groupBy("a").agg(F.max("n").alias("most"))

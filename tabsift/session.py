@@ -64,8 +64,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Writer options for rows of megabytes. By default Parquet gathers 100 rows before it looks at their size, keeps the
+#: least and greatest value of each row group until a file ends, and readers take up a row group at once: all of that
+#: would need memory for most of a file.
+LARGE_ROWS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1, "parquet.column.statistics.enabled": False}
+
+
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
     """Write ``df`` as a table to a new folder below the checkpoint root and return what is read back."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

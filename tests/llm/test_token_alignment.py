@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from conftest import scale_path
 from sentencepiece import SentencePieceProcessor
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from tabsift.llm import token_alignment
 from tabsift.llm.encoding import vocabulary_file
 from tabsift.llm.token_alignment import Tokens, align_tokenizers, token_alignment_report, token_ends
+from tabsift.session import stored
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -79,6 +81,23 @@ def test_rows_without_or_with_shared_ids_count_by_themselves(spark):
     assert sorted((r.doc_id or 0, r.n_links, r.n_best, r.count_sum) for r in found) == [(0, 0, 0, 0), (0, 1, 1, 3), (3, 1, 1, 3), (3, 1, 1, 3)]
 
 
+def test_long_texts_are_stored_in_row_groups_of_a_few_chunks(spark, monkeypatch):
+    tables = []
+
+    def kept(*args, **options):
+        tables.append(stored(*args, **options))
+        return tables[-1]
+
+    monkeypatch.setattr(token_alignment, "stored", kept)
+    rng = random.Random(2)
+    texts = [" ".join(map(str, rng.choices(range(100, 1000), k=1_100_000))) for _ in range(4)]  # made up for the test
+    found = align_tokenizers(spark.createDataFrame(enumerate(texts), "doc_id long, text string").coalesce(1), vocabulary_file(FIRST), vocabulary_file(SECOND))
+    assert found.count() == 4
+    footers = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in tables[0].inputFiles()]
+    assert sum(x.num_rows for x in footers) == sum(x.num_row_groups for x in footers) == 4
+    assert not any(x.row_group(0).column(k).is_stats_set for x in footers for k in range(x.num_columns))
+
+
 @pytest.mark.parametrize("spans", [[(0, 1), (1, 2), (1, 2), (2, 3)], [(0, 1), (1, 1), (1, 2), (2, 3)]])
 def test_tokens_inside_a_character_end_by_their_bytes(spans):
     begins, ends = np.array(spans).T  # a space, the two halves of a character of four bytes, a letter
