@@ -302,8 +302,11 @@ def csv_approximate_inds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def named_cell_inds(cells: DataFrame) -> DataFrame:
-    """Inclusion dependencies from ``folder, name, value`` cells (values already final text)."""
-    catalogue = numbered_catalogue(cells.select("folder", "name", F.col("name").alias("key")).distinct())
+    """Inclusion dependencies from ``folder, name, value`` cells (values already final text; cells may recur).
+
+    The catalogue is stored, since it is used several times and each use would read all cells again.
+    """
+    catalogue = stored(numbered_catalogue(cells.select("folder", "name", F.col("name").alias("key")).distinct()), "folder-columns")
     numbered = cells.join(catalogue.select("folder", "name", "idx", "k"), ["folder", "name"]).select(
         "folder", "k", "idx", "value")
 
