@@ -18,6 +18,7 @@ from tabsift.llm.packing import pack_documents
 from tabsift.llm.quality import LEAST_SCORE, add_quality_score, held_out, train_quality_model
 from tabsift.llm.secret_scan import mask_secrets
 from tabsift.llm.similar_sets import similar_documents
+from tabsift.operators.joins import broadcast_if_small
 from tabsift.session import scratch_path, stored
 from tabsift.sources.tables import read_table
 
@@ -45,8 +46,8 @@ def _keep_one(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame], gr
     groups = stored(groups.join(keyed.select(key, "doc_id"), key), "groups")
     place = F.struct(F.col("doc_id").isNotNull() if last else F.col("doc_id").isNull(), "doc_id", key)
     kept = groups.groupBy("group").agg((F.max if last else F.min)(place)[key].alias("kept"), F.count("*").alias("size")).where("size > 1")
-    dropped = groups.join(kept, "group").where(F.col(key) != F.col("kept")).select(key)
-    return keyed.join(dropped, key, "left_anti").drop(key)
+    dropped = stored(groups.join(kept, "group").where(F.col(key) != F.col("kept")).select(key), "dropped-keys")
+    return keyed.join(broadcast_if_small(dropped), key, "left_anti").drop(key)  # so the texts need no shuffle
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

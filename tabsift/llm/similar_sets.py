@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tabsift.llm.components import connected_components
 from tabsift.llm.hashing import from_planes, mix, sequence_hash, text_slices, to_planes, window_hashes, word_hashes
+from tabsift.operators import bloom
 from tabsift.session import scratch_path
 from tabsift.sources.tables import read_table
 
@@ -42,6 +43,8 @@ _DEALT_SQL = "place long, batch long, docs binary, shingles binary, counts binar
 RANGE_BYTES = 12 << 20
 #: Documents of one candidate group, and their shingles, that a verification task compares with as many others.
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 4 << 20
+#: Bits of the filter that tells which texts to compare (at most 262,144 words, whatever the data).
+FILTER_BITS = 1 << 24
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -286,6 +289,12 @@ def _verify(width: int, percent: int):
     return run
 
 
+def candidate_texts(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents that are a ``node`` of ``groups``, and few others, found without a shuffle of the texts."""
+    nodes = bloom.build(groups, F.col("node"), FILTER_BITS)
+    return bloom.probe(docs, F.col("doc_id"), nodes, FILTER_BITS).where("might_contain").select("doc_id", "text")
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, batch_shingles: int | None = None) -> DataFrame:
     """Per document, its shingle set's size and the smallest ``doc_id`` that links reach.
 
@@ -322,7 +331,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, batch_
     placed = groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.col("node").alias("doc_id"), "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    links = docs.join(dealt, "doc_id").groupBy("component", "i", "j").applyInArrow(_verify(width, percent), "a long, b long")
+    links = candidate_texts(docs, groups).join(dealt, "doc_id").groupBy("component", "i", "j").applyInArrow(_verify(width, percent), "a long, b long")
     reached = connected_components(links).withColumnsRenamed({"node": "first", "component": "reached"})
 
     labels = firsts.join(reached, "first", "left").select("digest", F.coalesce("reached", "first").alias("component"))

@@ -41,3 +41,12 @@ def test_copies_with_missing_or_repeated_ids(spark, tmp_path):
     near = [(1, a), (1, a + " end"), (None, b), (None, b + " end"), (3, c), (4, c + " end"), (4, d), (None, c)]
     found = kept(corpus_pipeline.drop_near_copies, near)
     assert len(found) == 4 and {(3, c), (4, d)} < set(found) and {i for i, _ in found} == {1, None, 3, 4}
+
+
+def test_texts_without_copies_are_not_shuffled(spark, tmp_path):
+    texts = [" ".join(f"word{n + k}" for k in range(20)) for n in range(0, 400, 20)]
+    docs = spark.createDataFrame([*enumerate(texts), (20, texts[3]), (21, texts[5] + " end")], "doc_id long, text string")
+    for stage, dropped in ((corpus_pipeline.drop_exact_copies, {3}), (corpus_pipeline.drop_near_copies, {20, 21})):
+        kept = stage(spark, docs, str(tmp_path))
+        assert {r.doc_id for r in kept.collect()} == set(range(22)) - dropped
+        assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
