@@ -1,8 +1,8 @@
 """Token ids of whole texts, with each distinct word encoded once per worker.
 
-White space always begins a new token in the vocabularies used here, so a text
-can be cut before each white-space run and its pieces encoded one by one; most
-pieces recur and come from memory.
+White space always begins a new token in the vocabularies used here, and so does
+punctuation after a letter, except an apostrophe. A text can be cut there and its
+pieces encoded one by one; most pieces recur and come from memory.
 """
 
 from __future__ import annotations
@@ -12,49 +12,106 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
+from itertools import chain, compress, filterfalse
 
 import numpy as np
+import pyarrow as pa
 
-#: A white-space run (as Unicode defines it, without the separators \x1c-\x1f that Python adds) with what follows it.
-_PIECE = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
 #: Pieces that a worker remembers unless told otherwise (about 200 MB).
 REMEMBERED = 1_000_000
-#: The longest piece worth remembering, and the texts encoded together.
-_LONGEST, _TEXTS = 64, 256
+#: The longest piece worth remembering, and the characters of texts encoded together.
+_LONGEST, _CHARACTERS = 64, 4 << 20
+#: Pieces that keep their tokens when they follow each other in one text, and how many a byte-level tokenizer gets at once.
+_WORD, _TOGETHER = re.compile(r" \S+"), 64
+#: Kinds of bytes: ASCII letters, white space, and punctuation but the apostrophe.
+_LETTER, _SPACE, _MARK = (np.array([re.match(x, chr(k), re.ASCII) is not None for k in range(256)]) for x in (r"[A-Za-z]", r"\s", r"[!-/:-@\[-`{-~](?<!')"))
+
+
+def _cut(texts: Sequence[str | None]) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before ASCII white space that follows something else, and before punctuation: all pieces, and how many there are before each text and in all."""
+    column = pa.array([x or "" for x in texts], pa.large_string())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
+    octets = np.frombuffer(data, np.uint8)[: offsets[-1]] if offsets[-1] else np.zeros(0, np.uint8)
+    at = np.flatnonzero(_SPACE[octets[1:]] & (octets[:-1] > 32)) + 1
+    # other white space of Unicode ends in two bytes of which the first is one of these; not to cut there is always right
+    wide = (octets[at - 1] >= 0x80) & np.isin(octets[at - 2], (0xC2, 0x80, 0x81, 0x9A))
+    begins = np.zeros(len(octets) + 1, bool)
+    begins[1:-1] = _MARK[octets[1:]] & _LETTER[octets[:-1]]
+    begins[at[~wide]] = begins[offsets] = True
+    bounds = np.flatnonzero(begins)
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), data]), np.searchsorted(bounds, offsets)
 
 
 class PieceEncoder:
-    """Encode texts by pieces with ``encode(pieces) -> ids of each``; remembers a bounded number of pieces."""
+    """Encode texts by pieces with ``encode(pieces) -> ids of each``, as numbers or as packed unsigned 32-bit ones; remembers a bounded number of pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], remembered: int = REMEMBERED):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int] | bytes]], remembered: int = REMEMBERED):
         self._encode, self._remembered, self._known = encode, remembered, {}
 
     def __call__(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; NULL counts as empty."""
-        out = []
-        for at in range(0, len(texts), _TEXTS):
+        out, read = [], np.cumsum([0, *(len(x or "") for x in texts)])
+        while len(out) < len(texts):
+            at = len(out)
+            end = max(at + 1, int(np.searchsorted(read, read[at] + _CHARACTERS, "right")) - 1)
             if len(self._known) > self._remembered:
                 self._known.clear()
-            pieces = [_PIECE.findall(x or "") for x in texts[at : at + _TEXTS]]
-            new = list(set().union(*pieces).difference(self._known))
+            pieces, firsts = _cut(texts[at:end])
+            pieces = pieces.dictionary_encode()
+            distinct = pieces.dictionary.to_pylist()
+            new = list(filterfalse(self._known.__contains__, distinct))
             for piece, ids in zip(new, self._encode(new) if new else (), strict=True):
-                self._known[piece] = array("I", ids).tobytes()
-            out += [np.frombuffer(b"".join(map(self._known.__getitem__, x)), "<u4") for x in pieces]
+                self._known[piece] = ids if isinstance(ids, bytes) else array("I", ids).tobytes()
+            found = [self._known[x] for x in distinct]
             for piece in new:
                 if len(piece) > _LONGEST:
                     del self._known[piece]
+            # the ids of every piece, in the order of the texts
+            ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found], np.int64)
+            which = pieces.indices.to_numpy()
+            ends = np.r_[0, np.cumsum(sizes[which])]
+            ids = ids[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], sizes[which])]
+            out += [ids[a:b] for a, b in zip(ends[firsts[:-1]], ends[firsts[1:]], strict=True)]
         return out
 
 
+def byte_level_encoder(vocabulary: dict[str, int], encode: Callable[[list[str]], list[list[int]]]) -> Callable[[list[str]], Iterable[Sequence[int] | bytes]]:
+    """Encode many words as one text, which is faster, and tell their ids apart by the bytes that these stand for."""
+    n_bytes = np.zeros(1 + max(vocabulary.values()), np.int64)
+    n_bytes[list(vocabulary.values())] = [len(x) for x in vocabulary]  # one character stands for each byte
+
+    def run(pieces: list[str]) -> Iterable[Sequence[int] | bytes]:
+        is_word = [_WORD.fullmatch(x) is not None for x in pieces]
+        words = list(compress(pieces, is_word))
+        if not words:
+            return encode(pieces)
+        ids = np.fromiter(chain.from_iterable(encode(["".join(words[at : at + _TOGETHER]) for at in range(0, len(words), _TOGETHER)])), np.uint32)
+        ends, reached = np.cumsum([len(x.encode()) for x in words]), np.cumsum(n_bytes[ids])
+        cuts = np.searchsorted(reached, ends)
+        if reached[-1] != ends[-1] or (reached[cuts] != ends).any():
+            return encode(pieces)  # a token reaches from one word into the next
+        packed, cuts = ids.tobytes(), [0, *(4 * cuts + 4).tolist()]
+        of_words = (packed[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+        others = iter(encode([x for x, word in zip(pieces, is_word, strict=True) if not word]))
+        return (next(of_words if word else others) for word in is_word)
+
+    return run
+
+
 @lru_cache(maxsize=4)
 def tokenizer_encoder(path: str, remembered: int = REMEMBERED) -> PieceEncoder:
     """An encoder for a ``tokenizers`` JSON file; strings of special tokens in a text are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a worker has one core
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return PieceEncoder(lambda pieces: (x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)), remembered)
+    encode = lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    if tokenizer.normalizer is None and isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        encode = byte_level_encoder(tokenizer.get_vocab(), encode)
+    return PieceEncoder(encode, remembered)
 
 
 def vocabulary_file(name: str) -> str:

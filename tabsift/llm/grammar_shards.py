@@ -22,10 +22,12 @@ from tabsift.sources.tables import read_table
 
 #: Ids that a shard gathers before it is written.
 SHARD_IDS = 1 << 20
+#: Bytes of text, on average, that are encoded together.
+SLICE_BYTES = 4 << 20
 #: A pair is replaced when it occurs so often; passes go on until none does.
 LEAST_COUNT = 8
-#: Pairs are counted in 2**21 counters; a rare pair that shares one with a frequent pair becomes a rule too, which costs space only.
-_COUNTER_BITS = 21
+#: Pairs are counted by hash, in at least twice as many counters as there are pairs; a rare pair that shares one with a frequent pair becomes a rule too, which costs space only.
+_HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -42,53 +44,81 @@ class Grammar:
         """The ids of the shard's ``k``-th document."""
         return self.expand(self.symbols[self.starts[k] : self.starts[k + 1]])
 
+    def documents(self, begin: int, end: int) -> list[np.ndarray]:
+        """The ids of consecutive documents, expanded together."""
+        symbols = self.symbols[self.starts[begin] : self.starts[end]]
+        cuts = np.r_[0, np.cumsum(self._sizes(symbols))][self.starts[begin : end + 1] - self.starts[begin]]
+        ids = self.expand(symbols)
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+    def _sizes(self, symbols: np.ndarray) -> np.ndarray:
+        sizes, wide = np.ones(len(symbols), np.int64), np.flatnonzero(symbols >= self.first_symbol)
+        sizes[wide] = self.lengths[symbols[wide] - self.first_symbol]
+        return sizes
+
     def expand(self, symbols: np.ndarray) -> np.ndarray:
-        """Replace symbols by their pairs until only ids are left."""
-        while len(wide := np.flatnonzero(symbols >= self.first_symbol)):
-            copies = np.ones(len(symbols), np.int64)
-            copies[wide] = 2
-            at = np.cumsum(copies)[wide] - 2
-            pairs = self.rules[symbols[wide] - self.first_symbol]
-            symbols = np.repeat(symbols, copies)
-            symbols[at], symbols[at + 1] = pairs[:, 0], pairs[:, 1]
-        return symbols
+        """Replace symbols by their pairs until only ids are left, each at its final place."""
+        sizes = self._sizes(symbols)
+        places, ids = np.cumsum(sizes) - sizes, np.empty(sizes.sum(), np.uint32)
+        while len(symbols):
+            wide = symbols >= self.first_symbol
+            ids[places[~wide]] = symbols[~wide]
+            pairs, places = self.rules[symbols[wide] - self.first_symbol], places[wide]
+            symbols, places = pairs.T.ravel(), np.r_[places, places + self._sizes(pairs[:, 0])]
+        return ids
 
 
 def compress_documents(documents: list[np.ndarray]) -> Grammar:
     """Build the grammar of a shard, replacing all frequent pairs of one pass at once.
 
-    Where two frequent pairs overlap, the more frequent one is replaced.
+    Where two frequent pairs overlap, the more frequent one is replaced. A pair
+    never becomes more frequent after both its symbols exist, so a pass looks only
+    at pairs that were frequent in the pass before or hold a symbol made there.
     """
     sizes = np.array([len(x) for x in documents], np.int64)
     symbols = np.concatenate([*documents, np.zeros(0, np.uint32)]).astype(np.uint32)
     closes = np.zeros(len(symbols), bool)  # symbols that end a document
     closes[np.cumsum(sizes)[sizes > 0] - 1] = True
     first = int(symbols.max()) + 1 if len(symbols) else 0
-    rules, lengths = [np.zeros((0, 2), np.uint32)], np.ones(first, np.int64)
-    while len(symbols) > 1:
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
-        slot[closes[:-1]] = 1 << _COUNTER_BITS  # its halves belong to two documents
-        counts = np.bincount(slot, minlength=(1 << _COUNTER_BITS) + 1)
-        counts[(counts < LEAST_COUNT) | (np.arange(len(counts)) == 1 << _COUNTER_BITS)] = 0
-        weight = np.zeros(len(pairs) + 2, np.int64)
-        weight[1:-1] = counts[slot]
+    rules = [np.zeros((0, 2), np.uint32)]
+    n_symbols, live = first, np.flatnonzero(~closes)  # where pairs begin that may be frequent
+    while len(live):
+        pairs = (symbols[live].astype(np.uint64) << np.uint64(32)) | symbols[live + 1]
+        slot = ((pairs * _HASH) >> np.uint64(63 - len(live).bit_length())).view(np.int64)
+        weight = np.bincount(slot)[slot]
+        frequent = np.flatnonzero(weight >= LEAST_COUNT)
+        if not len(frequent):
+            break
+        live, pairs, slot, weight = live[frequent], pairs[frequent], slot[frequent], weight[frequent]
         # along equally frequent neighbours, as in a run of one id, every other pair is replaced
-        places = np.arange(len(weight))
-        since = places - np.maximum.accumulate(np.where(np.r_[True, weight[1:] != weight[:-1]], places, 0))
+        apart = np.diff(live) > 1
+        places = np.arange(len(live))
+        since = places - np.maximum.accumulate(np.where(np.r_[True, apart | (weight[1:] != weight[:-1])], places, 0))
         order = 2 * weight + (since % 2 == 0)
-        chosen = np.flatnonzero((weight[1:-1] > 0) & (order[1:-1] > order[:-2]) & (order[1:-1] > order[2:]))
-        if not len(chosen):
-            break
-        used, symbol = np.unique(pairs[chosen], return_inverse=True)
-        rule = np.stack([used >> np.uint64(32), used & np.uint64(2**32 - 1)], 1).astype(np.uint32)
-        symbols[chosen] = len(lengths) + symbol
-        rules.append(rule)
-        lengths = np.r_[lengths, lengths[rule[:, 0]] + lengths[rule[:, 1]]]
+        best = np.r_[True, apart | (order[1:] > order[:-1])] & np.r_[apart | (order[:-1] > order[1:]), True]
+        chosen, pairs, slot = live[best], pairs[best], slot[best]
+        # one pair of each counter becomes a rule; others that share it wait for the next pass
+        places = np.arange(len(chosen))
+        ruling = np.zeros(slot.max() + 1, np.int64)
+        ruling[slot] = places
+        ruling = ruling[slot]
+        same = pairs[ruling] == pairs
+        is_rule = ruling == places
+        symbol = (np.cumsum(is_rule) - 1)[ruling[same]]
+        chosen, used = chosen[same], pairs[is_rule]
+        rules.append(np.stack([used >> np.uint64(32), used & np.uint64(2**32 - 1)], 1).astype(np.uint32))
+        symbols[chosen] = n_symbols + symbol
+        n_symbols += len(used)
         closes[chosen] = closes[chosen + 1]
-        left = np.ones(len(symbols), bool)
+        left, again = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
         left[chosen + 1] = False
+        again[live] = again[chosen] = again[chosen - 1] = True
         symbols, closes = symbols[left], closes[left]
+        live = np.flatnonzero(again[left] & ~closes)
+    lengths, made = np.ones(n_symbols, np.int64), first
+    for rule in rules:
+        lengths[made : made + len(rule)] = lengths[rule].sum(1)
+        made += len(rule)
     ends = np.zeros(len(sizes), np.int64)
     ends[sizes > 0] = np.flatnonzero(closes) + 1
     return Grammar(first, np.concatenate(rules), lengths[first:], symbols, np.r_[0, np.maximum.accumulate(ends)])
@@ -117,8 +147,9 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         encode, end = tokenizer_encoder(tokenizer), np.array([end_id], np.uint32)
         before, held, ids, documents, part = 0, 0, [], [], None
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.slice(at, 256)
+            rows = 1 + min(1023, len(batch) * SLICE_BYTES // (1 + batch["text"].nbytes))
+            for at in range(0, len(batch), rows):
+                some = batch.slice(at, rows)
                 part = some["part"][0].as_py()
                 new = [np.r_[x, end] for x in encode(some["text"].to_pylist())]
                 ids += some["doc_id"].to_pylist()
@@ -144,7 +175,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                 g = Grammar(row["first_symbol"], u4("rules").reshape(-1, 2), np.frombuffer(row["lengths"], np.int64), u4("symbols"), np.frombuffer(row["starts"], np.int64))
                 before = row["before"]
                 for at in range(0, len(row["doc_ids"]), 256):
-                    ids = [g.document(k) for k in range(at, min(at + 256, len(row["doc_ids"])))]
+                    ids = g.documents(at, min(at + 256, len(row["doc_ids"])))
                     sizes = np.array([len(x) for x in ids])
                     yield pa.RecordBatch.from_pydict({
                         "part": pa.array([row["part"]] * len(ids), pa.int64()), "doc_id": pa.array(row["doc_ids"][at : at + 256], pa.int64()),
