@@ -12,7 +12,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
-from itertools import chain, compress, filterfalse
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,9 @@ REMEMBERED = 1_000_000
 #: The longest piece worth remembering, and the characters of texts encoded together.
 _LONGEST, _CHARACTERS = 64, 4 << 20
 #: Pieces that keep their tokens when they follow each other in one text, and how many a byte-level tokenizer gets at once.
-_WORD, _TOGETHER = re.compile(r" \S+"), 64
-#: Kinds of bytes: ASCII letters, white space, and punctuation but the apostrophe.
-_LETTER, _SPACE, _MARK = (np.array([re.match(x, chr(k), re.ASCII) is not None for k in range(256)]) for x in (r"[A-Za-z]", r"\s", r"[!-/:-@\[-`{-~](?<!')"))
+_WORD, _TOGETHER = re.compile(r"[ \t-\r]+\S+"), 64
+#: For each byte: 1 for punctuation but the apostrophe, 2 for white space; 4 where the former begins a piece after it, 8 where the latter does.
+_KINDS = bytes(sum(bit for bit, kind in ((1, r"[!-/:-@\[-`{-~](?<!')"), (2, r"\s"), (4, r"[A-Za-z]"), (8, r"[^\0- ]")) if re.match(kind, chr(k), re.ASCII)) for k in range(256))
 
 
 def _cut(texts: Sequence[str | None]) -> tuple[pa.Array, np.ndarray]:
@@ -33,12 +33,13 @@ def _cut(texts: Sequence[str | None]) -> tuple[pa.Array, np.ndarray]:
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
     octets = np.frombuffer(data, np.uint8)[: offsets[-1]] if offsets[-1] else np.zeros(0, np.uint8)
-    at = np.flatnonzero(_SPACE[octets[1:]] & (octets[:-1] > 32)) + 1
-    # other white space of Unicode ends in two bytes of which the first is one of these; not to cut there is always right
-    wide = (octets[at - 1] >= 0x80) & np.isin(octets[at - 2], (0xC2, 0x80, 0x81, 0x9A))
+    kinds = np.frombuffer(octets.tobytes().translate(_KINDS), np.uint8)
     begins = np.zeros(len(octets) + 1, bool)
-    begins[1:-1] = _MARK[octets[1:]] & _LETTER[octets[:-1]]
-    begins[at[~wide]] = begins[offsets] = True
+    begins[1:-1] = kinds[1:] & (kinds[:-1] >> 2)
+    # other white space of Unicode ends in two bytes of which the first is one of these; not to cut there is always right
+    at = np.flatnonzero(begins[1:-1] & (octets[:-1] >= 0x80)) + 1
+    begins[at[np.isin(octets[at - 2], (0xC2, 0x80, 0x81, 0x9A))]] = False
+    begins[offsets] = True
     bounds = np.flatnonzero(begins)
     return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), data]), np.searchsorted(bounds, offsets)
 
@@ -59,16 +60,16 @@ class PieceEncoder:
                 self._known.clear()
             pieces, firsts = _cut(texts[at:end])
             pieces = pieces.dictionary_encode()
-            distinct = pieces.dictionary.to_pylist()
-            new = list(filterfalse(self._known.__contains__, distinct))
-            for piece, ids in zip(new, self._encode(new) if new else (), strict=True):
-                self._known[piece] = ids if isinstance(ids, bytes) else array("I", ids).tobytes()
-            found = [self._known[x] for x in distinct]
-            for piece in new:
-                if len(piece) > _LONGEST:
-                    del self._known[piece]
+            distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+            found = list(map(self._known.get, distinct))
+            missing = [k for k, ids in enumerate(found) if ids is None]
+            new = [distinct[k] for k in missing]
+            for k, piece, ids in zip(missing, new, self._encode(new) if new else (), strict=True):
+                found[k] = ids if isinstance(ids, bytes) else array("I", ids).tobytes()
+                if len(piece) <= _LONGEST:
+                    self._known[piece] = found[k]
             # the ids of every piece, in the order of the texts
-            ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found], np.int64)
+            ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
             which = pieces.indices.to_numpy()
             ends = np.r_[0, np.cumsum(sizes[which])]
             ids = ids[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], sizes[which])]

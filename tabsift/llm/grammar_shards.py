@@ -62,7 +62,8 @@ class Grammar:
         places, ids = np.cumsum(sizes) - sizes, np.empty(sizes.sum(), np.uint32)
         while len(symbols):
             wide = symbols >= self.first_symbol
-            ids[places[~wide]] = symbols[~wide]
+            plain, wide = np.flatnonzero(~wide), np.flatnonzero(wide)
+            ids[places[plain]] = symbols[plain]
             pairs, places = self.rules[symbols[wide] - self.first_symbol], places[wide]
             symbols, places = pairs.T.ravel(), np.r_[places, places + self._sizes(pairs[:, 0])]
         return ids
@@ -95,14 +96,14 @@ def compress_documents(documents: list[np.ndarray]) -> Grammar:
         places = np.arange(len(live))
         since = places - np.maximum.accumulate(np.where(np.r_[True, apart | (weight[1:] != weight[:-1])], places, 0))
         order = 2 * weight + (since % 2 == 0)
-        best = np.r_[True, apart | (order[1:] > order[:-1])] & np.r_[apart | (order[:-1] > order[1:]), True]
+        best = np.flatnonzero(np.r_[True, apart | (order[1:] > order[:-1])] & np.r_[apart | (order[:-1] > order[1:]), True])
         chosen, pairs, slot = live[best], pairs[best], slot[best]
         # one pair of each counter becomes a rule; others that share it wait for the next pass
         places = np.arange(len(chosen))
         ruling = np.zeros(slot.max() + 1, np.int64)
         ruling[slot] = places
         ruling = ruling[slot]
-        same = pairs[ruling] == pairs
+        same = np.flatnonzero(pairs[ruling] == pairs)
         is_rule = ruling == places
         symbol = (np.cumsum(is_rule) - 1)[ruling[same]]
         chosen, used = chosen[same], pairs[is_rule]
@@ -110,11 +111,13 @@ def compress_documents(documents: list[np.ndarray]) -> Grammar:
         symbols[chosen] = n_symbols + symbol
         n_symbols += len(used)
         closes[chosen] = closes[chosen + 1]
-        left, again = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
-        left[chosen + 1] = False
+        again = np.zeros(len(symbols), bool)
         again[live] = again[chosen] = again[chosen - 1] = True
-        symbols, closes = symbols[left], closes[left]
-        live = np.flatnonzero(again[left] & ~closes)
+        again[closes] = False
+        left = np.ones(len(symbols), bool)
+        left[chosen + 1] = False
+        left = np.flatnonzero(left)
+        symbols, closes, live = symbols[left], closes[left], np.flatnonzero(again[left])
     lengths, made = np.ones(n_symbols, np.int64), first
     for rule in rules:
         lengths[made : made + len(rule)] = lengths[rule].sum(1)
@@ -151,7 +154,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             for at in range(0, len(batch), rows):
                 some = batch.slice(at, rows)
                 part = some["part"][0].as_py()
-                new = [np.r_[x, end] for x in encode(some["text"].to_pylist())]
+                new = [np.concatenate((x, end)) for x in encode(some["text"].to_pylist())]
                 ids += some["doc_id"].to_pylist()
                 documents += new
                 held += sum(map(len, new))
